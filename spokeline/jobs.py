@@ -25,6 +25,7 @@ from spokeline.operators import forest as FO
 from spokeline.operators.keyed import insert_if_absent, stamp_insert, upsert
 from spokeline.operators.relational import (conform, dense_index, first_per_key, landed_once,
                                             rename_columns)
+from spokeline.plans import catalogue as C
 from spokeline.plans import features as PF
 from spokeline.plans import reports as R
 from spokeline.plans import training as T
@@ -497,3 +498,54 @@ def score_latest_batch_job(spark, data_dir):
     scored = FO.score(model, features.join(recent, "transaction_id", "left_semi"),
                       ["transaction_id"])
     return scored.select("transaction_id", F.col("prediction").alias("online_order"))
+
+
+# --- catalogue -------------------------------------------------------------------
+
+def _pages(spark, data_dir):
+    return read_landed(spark, data_dir, "catalogue_pages")
+
+
+def explode_tiles_job(spark, data_dir):
+    return C.page_tiles(_pages(spark, data_dir)).select("page_id", "tile_position", "tile_class")
+
+
+def extract_fields_job(spark, data_dir):
+    return C.extract_fields(_pages(spark, data_dir))
+
+
+def pages_until_empty_job(spark, data_dir):
+    return C.pages_until_empty(_pages(spark, data_dir))
+
+
+def catalogue_extract_job(spark, data_dir):
+    store = _start(spark, "catalogue")
+    return C.store_catalogue(store, _pages(spark, data_dir))
+
+
+def catalogue_fetch_failures_job(spark, data_dir):
+    return C.fetch_failures(_pages(spark, data_dir))
+
+
+def web_price_typed_job(spark, data_dir):
+    products, _ = C.catalogue_extract(_pages(spark, data_dir))
+    return products.select("category", "page_number", "tile_position", "item_name",
+                           C.price_value("price").alias("price_value"))
+
+
+def fetch_pages_job(spark, data_dir):
+    return C.fetch_plan(read_landed(spark, data_dir, "crawl_requests"))
+
+
+def union_all_job(spark, data_dir):
+    """Extractions produced separately per fetch month, concatenated."""
+    pages = _pages(spark, data_dir)
+    months = sorted(r[0] for r in pages.select(F.trunc("fetched_at", "month")).distinct().collect())
+    frames = []
+    for i, m in enumerate(months):
+        upper = months[i + 1] if i + 1 < len(months) else None
+        part = pages.where(F.col("fetched_at") >= F.lit(m))
+        if upper is not None:
+            part = part.where(F.col("fetched_at") < F.lit(upper))
+        frames.append(C.extract_fields(part))
+    return C.union_extractions(frames)

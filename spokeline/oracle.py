@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+
+The statements read the landed tables as views named after them and are used
+by the tests to cross-check the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from spokeline import reference_sql as RS
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name to DuckDB SQL."""
+    return dict(RS.BY_JOB)
