@@ -10,6 +10,7 @@ visible to other executors.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -26,6 +27,7 @@ RECOMMENDED_CONF = {
 }
 
 _local_roots: dict[str, str] = {}
+_shipped: set[str] = set()
 
 
 def build_session(master: str = "local[*]", app_name: str = "spokeline",
@@ -44,12 +46,29 @@ def build_session(master: str = "local[*]", app_name: str = "spokeline",
 
 
 def apply_runtime_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs rely on."""
+    """Set the runtime SQL settings the jobs rely on and make the package
+    importable by the Python workers."""
     for key, value in RECOMMENDED_CONF.items():
         try:
             spark.conf.set(key, value)
         except Exception:  # static setting fixed at start-up; keep the cluster's value
             pass
+    ship_package(spark)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the session's Python files once, so executor-side
+    helpers (HTML tiles, workbook decoding) import it on any cluster. The zip
+    is built on the driver and distributed by Spark like any ``--py-files``."""
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="spokeline-code-"),
+                                               "spokeline"), "zip",
+                                  os.path.dirname(package_dir), "spokeline")
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
 
 
 def shared_root(spark: SparkSession) -> str:
