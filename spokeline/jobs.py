@@ -66,50 +66,58 @@ def _features(spark: SparkSession, data_dir: str, store: TableStore | None = Non
 # --- column functions over landed rows ---------------------------------------
 
 def safe_date_job(spark, data_dir):
-    sheet = landed_once(read_landed(spark, data_dir, "sheet_transactions"))
+    sheet = landed_once(read_landed(spark, data_dir, "sheet_transactions")
+                        .select("src_file", "src_row", "transaction_date"))
     return sheet.select("src_file", "src_row", "transaction_date",
                         safe_date("transaction_date").alias("transaction_day"))
 
 
 def safe_integer_job(spark, data_dir):
-    dem = landed_once(read_landed(spark, data_dir, "customer_demographic"))
+    dem = landed_once(read_landed(spark, data_dir, "customer_demographic").select(
+        "src_file", "src_row", "past_3_years_bike_related_purchases", "tenure"))
     return dem.select("src_file", "src_row",
                       safe_integer("past_3_years_bike_related_purchases").alias("purchases"),
                       safe_integer("tenure").alias("tenure_years"))
 
 
 def safe_real_job(spark, data_dir):
-    sheet = landed_once(read_landed(spark, data_dir, "sheet_transactions"))
+    sheet = landed_once(read_landed(spark, data_dir, "sheet_transactions").select(
+        "src_file", "src_row", "list_price", "standard_cost"))
     return sheet.select("src_file", "src_row", safe_real("list_price").alias("list_price_value"),
                         safe_real("standard_cost").alias("standard_cost_value"))
 
 
 def safe_boolean_job(spark, data_dir):
-    sheet = landed_once(read_landed(spark, data_dir, "sheet_transactions"))
+    sheet = landed_once(read_landed(spark, data_dir, "sheet_transactions").select(
+        "src_file", "src_row", "online_order"))
     return sheet.select("src_file", "src_row", "online_order",
                         safe_boolean("online_order").alias("online"))
 
 
 def strict_integer_job(spark, data_dir):
-    sheet = landed_once(read_landed(spark, data_dir, "sheet_transactions"))
+    sheet = landed_once(read_landed(spark, data_dir, "sheet_transactions").select(
+        "src_file", "src_row", "transaction_id", "product_id", "customer_id"))
     return sheet.select("src_file", "src_row",
                         *[strict_integer(c, c).alias(c)
                           for c in ("transaction_id", "product_id", "customer_id")])
 
 
 def prefix_code_job(spark, data_dir):
-    dem = landed_once(read_landed(spark, data_dir, "customer_demographic"))
+    dem = landed_once(read_landed(spark, data_dir, "customer_demographic").select(
+        "src_file", "src_row", "gender"))
     return dem.select("src_file", "src_row", "gender", prefix_code("gender").alias("gender_code"))
 
 
 def value_code_job(spark, data_dir):
-    dem = landed_once(read_landed(spark, data_dir, "customer_demographic"))
+    dem = landed_once(read_landed(spark, data_dir, "customer_demographic").select(
+        "src_file", "src_row", "owns_car"))
     return dem.select("src_file", "src_row", "owns_car",
                       value_code("owns_car").alias("owns_car_code"))
 
 
 def age_days_job(spark, data_dir):
-    dem = landed_once(read_landed(spark, data_dir, "customer_demographic"))
+    dem = landed_once(read_landed(spark, data_dir, "customer_demographic").select(
+        "src_file", "src_row", "dob"))
     typed = dem.select("src_file", "src_row", safe_date("dob").alias("dob"))
     return typed.withColumn("age_days", age_days("dob", AS_OF))
 
@@ -186,10 +194,10 @@ def orphan_transactions_job(spark, data_dir):
 
 def left_enrich_job(spark, data_dir):
     _, dem, addr = _sheets(spark, data_dir)
-    c = landed_once(dem).select("customer_id", "extracted_at",
+    c = landed_once(dem.select("customer_id", *S.LOAD_ORDER)).select("customer_id", "extracted_at",
                                 F.col("src_file").alias("cust_src_file"),
                                 F.col("src_row").alias("cust_src_row"))
-    a = landed_once(addr).select(
+    a = landed_once(addr.select(*S.ADDRESS_SHEET_COLUMNS, *S.LOAD_ORDER)).select(
         F.col("customer_id").alias("_a_id"), F.col("extracted_at").alias("_a_at"),
         F.col("src_file").alias("addr_src_file"), F.col("src_row").alias("addr_src_row"),
         "address", "postcode", "state", "country", "property_valuation")

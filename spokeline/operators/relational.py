@@ -17,9 +17,11 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(mapping)
 
 
-def landed_once(df: DataFrame, keys: tuple[str, ...] = ("src_file", "src_row")) -> DataFrame:
-    """Drop rows landed twice: rows equal in ``keys`` are copies, keep one."""
-    return df.dropDuplicates(list(keys))
+def landed_once(df: DataFrame) -> DataFrame:
+    """Drop rows landed twice. Rows equal in (src_file, src_row) are whole
+    copies, so a plain ``distinct`` keeps one of each; it runs as a hash
+    aggregation on the row itself, with a map-side partial step."""
+    return df.distinct()
 
 
 def conform(df: DataFrame, schema: T.StructType, ignore_case: bool = True) -> DataFrame:

@@ -20,7 +20,7 @@ from spokeline.operators.relational import first_per_key, key_violations, landed
 def delivery_load_summary(sheet: DataFrame) -> DataFrame:
     """Per delivery: files, distinct lines, lines that are the first of their
     transaction id in load order (inserted) and the rest (repeats)."""
-    lines = landed_once(sheet).select(
+    lines = landed_once(sheet.select("transaction_id", *S.LOAD_ORDER)).select(
         strict_integer("transaction_id", "transaction_id").alias("transaction_id"),
         *S.LOAD_ORDER)
     per_delivery = lines.groupBy("extracted_at").agg(
@@ -36,7 +36,7 @@ def delivery_load_summary(sheet: DataFrame) -> DataFrame:
 def late_lines_report(sheet: DataFrame, late_days: int = 30) -> DataFrame:
     """Per delivery: lines, undated lines, lines dated more than ``late_days``
     before the delivery day, and the largest lag in days."""
-    lines = landed_once(sheet).select(
+    lines = landed_once(sheet.select("transaction_date", *S.LOAD_ORDER)).select(
         "extracted_at", safe_date("transaction_date").alias("d"))
     lag = F.datediff(F.to_date("extracted_at"), F.col("d"))
     return lines.groupBy("extracted_at").agg(
@@ -50,7 +50,8 @@ def address_fanout(demographic: DataFrame, addresses: DataFrame) -> DataFrame:
     """Customer listings (id text, delivery) with no address or several
     addresses in the same delivery."""
     listings = demographic.select("customer_id", "extracted_at").distinct()
-    counts = (landed_once(addresses).groupBy("customer_id", "extracted_at")
+    counts = (landed_once(addresses.select("customer_id", *S.LOAD_ORDER))
+              .groupBy("customer_id", "extracted_at")
               .agg(F.count(F.lit(1)).alias("n")))
     joined = listings.join(counts, ["customer_id", "extracted_at"], "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
@@ -64,7 +65,7 @@ def product_attribute_conflicts(sheet: DataFrame) -> DataFrame:
     aggregation, so best-selling products do not crowd one task); the
     per-attribute distinct counts then run over those few tuples.
     """
-    lines = landed_once(sheet).select(
+    lines = landed_once(sheet.select("product_id", *S.PRODUCT_ATTRIBUTES, *S.LOAD_ORDER)).select(
         strict_integer("product_id", "product_id").alias("product_id"), "extracted_at",
         *S.PRODUCT_ATTRIBUTES)
     tuples = lines.groupBy("product_id", "extracted_at", *S.PRODUCT_ATTRIBUTES).agg(
@@ -132,7 +133,7 @@ def stage_cast_audit(sheet: DataFrame, demographic: DataFrame) -> DataFrame:
     }
     parts = []
     for table, (df, checks) in rules.items():
-        rows = landed_once(df)
+        rows = landed_once(df.select("src_file", "src_row", *[c for c, _ in checks]))
         aggs = [F.count(F.lit(1)).alias("rows")]
         for col, rule in checks:
             aggs += [F.count_if(F.col(col) == "").alias(f"b_{col}"),
@@ -168,6 +169,8 @@ def quarantine_reason(sheet: DataFrame) -> DataFrame:
 
 def quarantine_bad_rows(sheet: DataFrame) -> DataFrame:
     """Landed lines that have a problem, once per (src_file, src_row)."""
-    flagged = quarantine_reason(landed_once(sheet))
+    needed = ["transaction_id", "product_id", "customer_id", "transaction_date", "online_order",
+              "list_price", "standard_cost", "src_file", "src_row"]
+    flagged = quarantine_reason(landed_once(sheet.select(*needed)))
     return flagged.where(F.col("reason").isNotNull()).select(
         "src_file", "src_row", "transaction_id", "reason")

@@ -63,9 +63,11 @@ def save_model(store: TableStore, model: PipelineModel, features: DataFrame,
 
 
 def evaluate(scored: DataFrame, label: str = S.LABEL) -> dict[str, float]:
-    """F1, recall, precision and exact ROC AUC of scored rows."""
+    """F1, recall, precision and exact ROC AUC of scored rows (scored once)."""
+    scored = scored.select(label, "prediction", "probability").persist()
     c = confusion_metrics(scored, label, "prediction").collect()[0]
     auc = roc_auc(scored, label, "probability").collect()[0]["roc_auc"]
+    scored.unpersist()
     return {"F1_score": c["f1"], "Recall": c["recall"], "Precision": c["precision"],
             "ROC_AUC": auc}
 

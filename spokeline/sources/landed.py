@@ -9,6 +9,20 @@ LANDED_TABLES = ("sheet_transactions", "customer_demographic", "customer_address
                  "crawl_requests", "catalogue_pages")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    A large landed table arrives as many files and row groups and is already
+    read in parallel; a small table written as one row group is a single task,
+    which would run all row-level typing on one core. Only then is it
+    redistributed round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table, ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
