@@ -120,5 +120,5 @@ def test_roc_auc_matches_brute_force(spark):
     pos = [s for y, s in pairs if y == 1]
     neg = [s for y, s in pairs if y == 0]
     want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
-    assert math.isclose(roc_auc(df, "y", "s", buckets=16).collect()[0][0], want, rel_tol=1e-12)
+    assert math.isclose(roc_auc(df, "y", "s", scores_per_bucket=7).collect()[0][0], want, rel_tol=1e-12)
     assert abs(approx_roc_auc(df, "y", "s").collect()[0][0] - want) < 0.005
