@@ -557,3 +557,14 @@ def union_all_job(spark, data_dir):
             part = part.where(F.col("fetched_at") < F.lit(upper))
         frames.append(C.extract_fields(part))
     return C.union_extractions(frames)
+
+
+# --- descriptive reports -----------------------------------------------------------
+
+def customer_channel_mix_job(spark, data_dir):
+    return R.customer_channel_mix(_features(spark, data_dir))
+
+
+def product_price_history_job(spark, data_dir):
+    batches = W.product_delivery_batches(read_landed(spark, data_dir, "sheet_transactions"))
+    return R.product_price_history(batches)

@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from spokeline import schemas as S
 from spokeline.functions.casts import (integer_text, safe_boolean, safe_date, safe_real,
@@ -174,3 +175,23 @@ def quarantine_bad_rows(sheet: DataFrame) -> DataFrame:
     flagged = quarantine_reason(landed_once(sheet.select(*needed)))
     return flagged.where(F.col("reason").isNotNull()).select(
         "src_file", "src_row", "transaction_id", "reason")
+
+
+def customer_channel_mix(features: DataFrame) -> DataFrame:
+    """Per wealth segment and industry: feature rows, online orders among them and
+    the online share; the descriptive view behind the order-channel model."""
+    return features.groupBy("wealth_segment", "job_industry_category").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("online_order").cast("long").alias("online_orders"),
+        (F.sum("online_order") / F.count(F.lit(1))).alias("online_share"))
+
+
+def product_price_history(batches: DataFrame) -> DataFrame:
+    """Per product and delivery: the typed list price and standard cost the
+    upsert applied, and the change in list price since the product's previous
+    delivery (NULL for its first). Runs over the per-delivery batches, at most
+    one row per product and delivery."""
+    w = Window.partitionBy("product_id").orderBy("extracted_at")
+    return batches.select(
+        "product_id", "extracted_at", "list_price", "standard_cost",
+        (F.col("list_price") - F.lag("list_price").over(w)).alias("list_price_change"))

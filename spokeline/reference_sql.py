@@ -441,6 +441,17 @@ SELECT customer_id AS "CUSTOMER_ID", address AS "ADDRESS", postcode AS "POSTCODE
        CAST(NULL AS VARCHAR) AS "GENDER"
 FROM customer_address"""
 
+CUSTOMER_CHANNEL_MIX_SQL = f"""WITH {FEATURE_ROWS_CTE}
+SELECT wealth_segment, job_industry_category, count(*) AS transactions,
+       sum(online_order) AS online_orders, sum(online_order) / count(*) AS online_share
+FROM feature_rows GROUP BY wealth_segment, job_industry_category"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""WITH {PRODUCT_BATCHES_CTE}
+SELECT product_id, extracted_at, list_price, standard_cost,
+       list_price - lag(list_price) OVER (PARTITION BY product_id ORDER BY extracted_at)
+           AS list_price_change
+FROM product_batches"""
+
 BY_JOB: dict[str, str] = {
     "safe_date": SAFE_DATE_SQL,
     "safe_integer": SAFE_INTEGER_SQL,
@@ -483,6 +494,8 @@ BY_JOB: dict[str, str] = {
     "stage_replace": STAGE_REPLACE_SQL,
     "append_by_name": APPEND_BY_NAME_SQL,
     "ensure_table": LOAD_TRANSACTIONS_SQL,
+    "customer_channel_mix": CUSTOMER_CHANNEL_MIX_SQL,
+    "product_price_history": PRODUCT_PRICE_HISTORY_SQL,
 }
 
 STAGED_TRANSACTIONS_SQL = """
