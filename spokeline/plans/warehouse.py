@@ -22,6 +22,7 @@ for a load into an empty warehouse.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -254,12 +255,16 @@ def load_warehouse(store: TableStore, sheet: DataFrame, demographic: DataFrame,
     """Load products, customers and transactions for all pending deliveries.
 
     All ids are checked first, so a bad id fails the run before any table is
-    written and every table keeps its previous state.
+    written and every table keeps its previous state. The three loads do not
+    depend on each other and run as concurrent Spark jobs.
     """
     bad = (bad_id_count(sheet, ["transaction_id", "product_id", "customer_id"])
            + bad_id_count(demographic, ["customer_id"]))
     if bad:
         raise ValueError(f"{bad} landed rows carry a non-integer id; nothing was loaded")
-    return {PRODUCTS: load_products(store, sheet),
-            CUSTOMERS: load_customers(store, demographic, addresses),
-            TRANSACTIONS: load_transactions(store, sheet)}
+    loads = {PRODUCTS: lambda: load_products(store, sheet),
+             CUSTOMERS: lambda: load_customers(store, demographic, addresses),
+             TRANSACTIONS: lambda: load_transactions(store, sheet)}
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        futures = {name: pool.submit(run) for name, run in loads.items()}
+        return {name: f.result() for name, f in futures.items()}
