@@ -61,15 +61,28 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], load_ts=None,
 
 
 def new_rows(target: DataFrame, batch: DataFrame, keys: list[str],
-             order_by: list[str] | None = None) -> DataFrame:
+             order_by: list[str] | None = None,
+             broadcast_limit_bytes: int | None = None) -> DataFrame:
     """Rows of ``batch`` whose key is not in ``target``, first per key by ``order_by``.
 
-    Only the key columns of the target are read, so the anti join scans the
-    narrowest possible slice of a large stored table.
+    Only the key columns of the target are read. A plain ``batch LEFT ANTI
+    target`` must build its hash side from the target, so a large stored table
+    would be shuffled on every load. Instead the stored keys are first
+    semi-joined with the batch's distinct keys, which stream the target past
+    the batch keys, then the batch is anti-joined with that small result. With
+    ``broadcast_limit_bytes`` the batch keys are counted and broadcast when their
+    size fits the limit (no shuffle of the target at all); beyond it the join is
+    left to the planner. Cache ``batch`` if it is expensive: it is read again.
     """
     if order_by:
         batch = first_per_key(batch, keys, order_by)
-    return batch.join(target.select(*keys), keys, "left_anti")
+    batch_keys = batch.select(*keys).distinct()
+    if broadcast_limit_bytes is not None:
+        n = batch_keys.count()
+        if n * 16 * len(keys) <= broadcast_limit_bytes:
+            batch_keys = F.broadcast(batch_keys)
+    stored = target.select(*keys).join(batch_keys, keys, "left_semi")
+    return batch.join(stored, keys, "left_anti")
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str],

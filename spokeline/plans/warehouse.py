@@ -35,6 +35,8 @@ from spokeline.operators.relational import first_per_key
 from spokeline.sources.tables import TableStore
 
 TRANSACTIONS, CUSTOMERS, PRODUCTS = "dwh_transactions", "dwh_customers", "dwh_products"
+# Largest set of batch keys broadcast to filter a stored table without shuffling it.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 # --- typing of landed rows -------------------------------------------------
@@ -205,9 +207,13 @@ def load_transactions(store: TableStore, sheet: DataFrame,
     ensure_tables(store, (TRANSACTIONS,))
     deliveries = pending_deliveries(store, TRANSACTIONS, sheet)[:max_deliveries]
     if deliveries:
-        batch = transaction_batch(_select(sheet, deliveries))
-        target = store.read(TRANSACTIONS)
-        store.append(TRANSACTIONS, new_rows(target, batch, ["transaction_id"]))
+        batch = transaction_batch(_select(sheet, deliveries)).persist()
+        try:
+            target = store.read(TRANSACTIONS)
+            store.append(TRANSACTIONS, new_rows(target, batch, ["transaction_id"],
+                                                broadcast_limit_bytes=BROADCAST_LIMIT_BYTES))
+        finally:
+            batch.unpersist()
         _record(store, TRANSACTIONS, deliveries)
     return deliveries
 
@@ -218,9 +224,14 @@ def load_customers(store: TableStore, demographic: DataFrame, addresses: DataFra
     ensure_tables(store, (CUSTOMERS,))
     deliveries = pending_deliveries(store, CUSTOMERS, demographic)[:max_deliveries]
     if deliveries:
-        batch = customer_batch(_select(demographic, deliveries), _select(addresses, deliveries))
-        target = store.read(CUSTOMERS)
-        store.append(CUSTOMERS, new_rows(target, batch, ["customer_id"]))
+        batch = customer_batch(_select(demographic, deliveries),
+                               _select(addresses, deliveries)).persist()
+        try:
+            target = store.read(CUSTOMERS)
+            store.append(CUSTOMERS, new_rows(target, batch, ["customer_id"],
+                                             broadcast_limit_bytes=BROADCAST_LIMIT_BYTES))
+        finally:
+            batch.unpersist()
         _record(store, CUSTOMERS, deliveries)
     return deliveries
 
