@@ -265,12 +265,18 @@ def load_warehouse(store: TableStore, sheet: DataFrame, demographic: DataFrame,
                    addresses: DataFrame) -> dict[str, list[dt.datetime]]:
     """Load products, customers and transactions for all pending deliveries.
 
-    All ids are checked first, so a bad id fails the run before any table is
-    written and every table keeps its previous state. The three loads do not
+    The ids of every pending delivery are checked first, so a bad id fails the
+    run before any table is written and every table keeps its previous state. The three loads do not
     depend on each other and run as concurrent Spark jobs.
     """
-    bad = (bad_id_count(sheet, ["transaction_id", "product_id", "customer_id"])
-           + bad_id_count(demographic, ["customer_id"]))
+    ensure_tables(store)
+    sheet_pending = sorted(set(pending_deliveries(store, TRANSACTIONS, sheet))
+                           | set(pending_deliveries(store, PRODUCTS, sheet)))
+    customer_pending = pending_deliveries(store, CUSTOMERS, demographic)
+    bad = (bad_id_count(_select(sheet, sheet_pending),
+                        ["transaction_id", "product_id", "customer_id"]) if sheet_pending else 0)
+    bad += (bad_id_count(_select(demographic, customer_pending), ["customer_id"])
+            if customer_pending else 0)
     if bad:
         raise ValueError(f"{bad} landed rows carry a non-integer id; nothing was loaded")
     loads = {PRODUCTS: lambda: load_products(store, sheet),

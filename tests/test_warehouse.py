@@ -78,3 +78,19 @@ def test_torn_write_is_invisible(spark, sheets, tmp_path):
     assert store.read(W.TRANSACTIONS).count() == n
     W.load_transactions(store, sheet)
     assert _same(store.read(W.TRANSACTIONS), W.stored_transactions(sheet))
+
+
+def test_warehouse_run_fails_before_writing_any_table(spark, sheets):
+    sheet, dem, addr = sheets
+    store = TableStore(spark, new_workspace(spark, "test-run-bad"))
+    W.load_warehouse(store, sheet, dem, addr)
+    sizes = {t: store.read(t).count() for t in (W.PRODUCTS, W.CUSTOMERS, W.TRANSACTIONS)}
+    first = sorted(r[0] for r in sheet.select("extracted_at").distinct().collect())[0]
+    # a made-up later delivery whose product id is not an integer
+    later = first + dt.timedelta(days=400)
+    bad = (sheet.where(F.col("extracted_at") == F.lit(first)).limit(3)
+           .withColumn("extracted_at", F.lit(later).cast("timestamp_ntz"))
+           .withColumn("product_id", F.lit("x1")))
+    with pytest.raises(ValueError, match="non-integer id"):
+        W.load_warehouse(store, sheet.unionByName(bad), dem, addr)
+    assert {t: store.read(t).count() for t in sizes} == sizes
