@@ -423,13 +423,17 @@ def approx_feature_medians_job(spark, data_dir):
 
 
 def approx_category_cardinality_job(spark, data_dir):
+    """One HyperLogLog++ sketch per column (relative error about 1%), built as a
+    grouped aggregation over (column_name, value) pairs: each map task keeps one
+    small sketch per column, and only the sketches are shuffled."""
     dem = read_landed(spark, data_dir, "customer_demographic")
     cols = ["first_name", "last_name", "gender", "job_title", "job_industry_category",
             "wealth_segment", "owns_car"]
-    wide = dem.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in cols])
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("distinct_values"))
-        for c in cols])).alias("kv")).select("kv.*")
+    pairs = dem.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols]))
+        .alias("kv")).select("kv.*")
+    return pairs.groupBy("column_name").agg(
+        F.approx_count_distinct("value", 0.01).cast("double").alias("distinct_values"))
 
 
 # --- model ---------------------------------------------------------------------
