@@ -164,13 +164,17 @@ def committed_deliveries(store: TableStore, table: str) -> list[dt.datetime]:
     return sorted(r[0] for r in log.select("extracted_at").distinct().collect())
 
 
-def pending_deliveries(store: TableStore, table: str, sheet: DataFrame) -> list[dt.datetime]:
-    """Deliveries in ``sheet`` not yet committed to ``table``, in time order.
+def delivery_times(sheet: DataFrame) -> list[dt.datetime]:
+    """Distinct delivery times of landed rows (one per delivery reaches the driver)."""
+    return sorted(r[0] for r in sheet.select("extracted_at").distinct().collect())
 
-    Only the distinct delivery times reach the driver (one per delivery).
-    """
+
+def pending_deliveries(store: TableStore, table: str, sheet: DataFrame,
+                       seen: list[dt.datetime] | None = None) -> list[dt.datetime]:
+    """Deliveries in ``sheet`` (or ``seen``) not yet committed to ``table``, in time order."""
     done = set(committed_deliveries(store, table))
-    seen = [r[0] for r in sheet.select("extracted_at").distinct().collect()]
+    if seen is None:
+        seen = delivery_times(sheet)
     pending = sorted(d for d in seen if d not in done)
     if done and pending and pending[0] < max(done):
         raise ValueError(f"delivery {pending[0]} is older than the last one loaded into {table}")
@@ -197,15 +201,18 @@ def _select(sheet: DataFrame, deliveries: list[dt.datetime]) -> DataFrame:
     return sheet.where(F.col("extracted_at").isin(deliveries))
 
 
-def load_transactions(store: TableStore, sheet: DataFrame,
-                      max_deliveries: int | None = None) -> list[dt.datetime]:
+def load_transactions(store: TableStore, sheet: DataFrame, max_deliveries: int | None = None,
+                      deliveries: list[dt.datetime] | None = None) -> list[dt.datetime]:
     """Insert the new sale lines of every pending delivery into ``dwh_transactions``.
 
     Returns the deliveries loaded. A non-integer id fails the job before
     anything is committed; a rerun after a stop loads only what is missing.
+    ``deliveries`` may pass the pending deliveries when already known.
     """
     ensure_tables(store, (TRANSACTIONS,))
-    deliveries = pending_deliveries(store, TRANSACTIONS, sheet)[:max_deliveries]
+    if deliveries is None:
+        deliveries = pending_deliveries(store, TRANSACTIONS, sheet)
+    deliveries = deliveries[:max_deliveries]
     if deliveries:
         batch = transaction_batch(_select(sheet, deliveries)).persist()
         try:
@@ -219,10 +226,13 @@ def load_transactions(store: TableStore, sheet: DataFrame,
 
 
 def load_customers(store: TableStore, demographic: DataFrame, addresses: DataFrame,
-                   max_deliveries: int | None = None) -> list[dt.datetime]:
+                   max_deliveries: int | None = None,
+                   deliveries: list[dt.datetime] | None = None) -> list[dt.datetime]:
     """Add the new customers of every pending delivery, with their address."""
     ensure_tables(store, (CUSTOMERS,))
-    deliveries = pending_deliveries(store, CUSTOMERS, demographic)[:max_deliveries]
+    if deliveries is None:
+        deliveries = pending_deliveries(store, CUSTOMERS, demographic)
+    deliveries = deliveries[:max_deliveries]
     if deliveries:
         batch = customer_batch(_select(demographic, deliveries),
                                _select(addresses, deliveries)).persist()
@@ -236,11 +246,13 @@ def load_customers(store: TableStore, demographic: DataFrame, addresses: DataFra
     return deliveries
 
 
-def load_products(store: TableStore, sheet: DataFrame,
-                  max_deliveries: int | None = None) -> list[dt.datetime]:
+def load_products(store: TableStore, sheet: DataFrame, max_deliveries: int | None = None,
+                  deliveries: list[dt.datetime] | None = None) -> list[dt.datetime]:
     """Upsert the products of every pending delivery into ``dwh_products``."""
     ensure_tables(store, (PRODUCTS,))
-    deliveries = pending_deliveries(store, PRODUCTS, sheet)[:max_deliveries]
+    if deliveries is None:
+        deliveries = pending_deliveries(store, PRODUCTS, sheet)
+    deliveries = deliveries[:max_deliveries]
     if deliveries:
         merged = product_merge(product_delivery_batches(_select(sheet, deliveries)))
         target = store.read(PRODUCTS)
@@ -266,22 +278,26 @@ def load_warehouse(store: TableStore, sheet: DataFrame, demographic: DataFrame,
     """Load products, customers and transactions for all pending deliveries.
 
     The ids of every pending delivery are checked first, so a bad id fails the
-    run before any table is written and every table keeps its previous state. The three loads do not
-    depend on each other and run as concurrent Spark jobs.
+    run before any table is written and every table keeps its previous state.
+    The three loads do not depend on each other and run as concurrent Spark jobs.
     """
     ensure_tables(store)
-    sheet_pending = sorted(set(pending_deliveries(store, TRANSACTIONS, sheet))
-                           | set(pending_deliveries(store, PRODUCTS, sheet)))
-    customer_pending = pending_deliveries(store, CUSTOMERS, demographic)
+    sheet_times = delivery_times(sheet)
+    pending = {PRODUCTS: pending_deliveries(store, PRODUCTS, sheet, sheet_times),
+               TRANSACTIONS: pending_deliveries(store, TRANSACTIONS, sheet, sheet_times),
+               CUSTOMERS: pending_deliveries(store, CUSTOMERS, demographic)}
+    sheet_pending = sorted(set(pending[PRODUCTS]) | set(pending[TRANSACTIONS]))
     bad = (bad_id_count(_select(sheet, sheet_pending),
                         ["transaction_id", "product_id", "customer_id"]) if sheet_pending else 0)
-    bad += (bad_id_count(_select(demographic, customer_pending), ["customer_id"])
-            if customer_pending else 0)
+    bad += (bad_id_count(_select(demographic, pending[CUSTOMERS]), ["customer_id"])
+            if pending[CUSTOMERS] else 0)
     if bad:
         raise ValueError(f"{bad} landed rows carry a non-integer id; nothing was loaded")
-    loads = {PRODUCTS: lambda: load_products(store, sheet),
-             CUSTOMERS: lambda: load_customers(store, demographic, addresses),
-             TRANSACTIONS: lambda: load_transactions(store, sheet)}
+    loads = {PRODUCTS: lambda: load_products(store, sheet, deliveries=pending[PRODUCTS]),
+             CUSTOMERS: lambda: load_customers(store, demographic, addresses,
+                                               deliveries=pending[CUSTOMERS]),
+             TRANSACTIONS: lambda: load_transactions(store, sheet,
+                                                     deliveries=pending[TRANSACTIONS])}
     with ThreadPoolExecutor(max_workers=len(loads)) as pool:
         futures = {name: pool.submit(run) for name, run in loads.items()}
         return {name: f.result() for name, f in futures.items()}
