@@ -3,7 +3,7 @@
 import pytest
 
 from spokeline import jobs
-from spokeline.oracle import compare, reference_sql
+from spokeline.crosscheck import compare, reference_sql
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
