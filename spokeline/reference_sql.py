@@ -452,6 +452,49 @@ SELECT product_id, extracted_at, list_price, standard_cost,
            AS list_price_change
 FROM product_batches"""
 
+def _indicator_map(col: str, vocab: str) -> str:
+    return (f"map_from_entries(list_transform({vocab}, lambda k: struct_pack(key := k, "
+            f"value := CASE WHEN {col} = k THEN 1 ELSE 0 END)))")
+
+
+def _indicator_list(col: str, vocab: str) -> str:
+    return f"list_transform({vocab}, lambda k: CASE WHEN {col} = k THEN 1.0 ELSE 0.0 END)"
+
+
+def _vocab(col: str, table: str) -> str:
+    return (f"(SELECT coalesce(list(DISTINCT {col} ORDER BY {col}), []) FROM {table} "
+            f"WHERE {col} IS NOT NULL)")
+
+
+ONE_HOT_SQL = f"""WITH {STORED_PRODUCTS_CTE},
+v AS (SELECT {_vocab('product_line', 'stored_products')} AS pl,
+             {_vocab('product_class', 'stored_products')} AS pc)
+SELECT p.product_id, {_indicator_map('p.product_line', 'v.pl')} AS product_line,
+       {_indicator_map('p.product_class', 'v.pc')} AS product_class
+FROM stored_products p, v"""
+
+ENCODED_FEATURES_SQL = f"""WITH {FEATURE_ROWS_CTE},
+v AS (SELECT {_vocab('wealth_segment', 'feature_rows')} AS ws,
+             {_vocab('job_industry_category', 'feature_rows')} AS ji)
+SELECT f.transaction_id, f.online_order, f.gender, f.past_3_years_bike_related_purchases, f.age,
+       f.owns_car, {_indicator_map('f.wealth_segment', 'v.ws')} AS wealth_segment,
+       {_indicator_map('f.job_industry_category', 'v.ji')} AS job_industry_category
+FROM feature_rows f, v"""
+
+ASSEMBLE_FEATURES_SQL = f"""WITH {FEATURE_ROWS_CTE},
+v AS (SELECT {_vocab('wealth_segment', 'feature_rows')} AS ws,
+             {_vocab('job_industry_category', 'feature_rows')} AS ji),
+m AS (SELECT quantile_disc(gender, 0.5) AS g, quantile_disc(past_3_years_bike_related_purchases, 0.5) AS p,
+             quantile_disc(age, 0.5) AS a, quantile_disc(owns_car, 0.5) AS o FROM feature_rows)
+SELECT f.transaction_id,
+       CAST(list_value(coalesce(f.gender, m.g), coalesce(f.past_3_years_bike_related_purchases, m.p),
+                       coalesce(f.age, m.a), coalesce(f.owns_car, m.o))
+            || {_indicator_list('f.wealth_segment', 'v.ws')}
+            || {_indicator_list('f.job_industry_category', 'v.ji')} AS DOUBLE[]) AS features,
+       CAST(f.online_order AS DOUBLE) AS label
+FROM feature_rows f, v, m"""
+
+
 BY_JOB: dict[str, str] = {
     "safe_date": SAFE_DATE_SQL,
     "safe_integer": SAFE_INTEGER_SQL,
@@ -495,6 +538,10 @@ BY_JOB: dict[str, str] = {
     "append_by_name": APPEND_BY_NAME_SQL,
     "ensure_table": LOAD_TRANSACTIONS_SQL,
     "customer_channel_mix": CUSTOMER_CHANNEL_MIX_SQL,
+    "one_hot": ONE_HOT_SQL,
+    "encoded_features": ENCODED_FEATURES_SQL,
+    "replace_sink": ENCODED_FEATURES_SQL,
+    "assemble_features": ASSEMBLE_FEATURES_SQL,
     "product_price_history": PRODUCT_PRICE_HISTORY_SQL,
 }
 
