@@ -34,12 +34,13 @@ STRICT_INTEGER_PATTERN = r"^\s*([+-]?\d+)\s*$"
 
 
 def safe_date(text) -> Column:
-    """Year-month-day text to a date; NULL for anything else or an impossible day."""
+    """Year-month-day text to a date; NULL for anything else or an impossible day
+    (year 0 included: the calendar has no such year)."""
     c = as_col(text)
     y = F.regexp_extract(c, DATE_PATTERN, 1)
     m = F.lpad(F.regexp_extract(c, DATE_PATTERN, 2), 2, "0")
     d = F.lpad(F.regexp_extract(c, DATE_PATTERN, 3), 2, "0")
-    return F.when(c.rlike(DATE_PATTERN),
+    return F.when(c.rlike(DATE_PATTERN) & (y != "0000"),
                   F.concat_ws("-", y, m, d).try_cast("date")).cast("date")
 
 

@@ -21,7 +21,8 @@ _STRICT = r"^\s*([+-]?\d+)\s*$"
 
 def _safe_date(c: str) -> str:
     part = [f"regexp_extract({c}, '{_DATE}', {i})" for i in (1, 2, 3)]
-    return (f"(CASE WHEN regexp_matches({c}, '{_DATE}') THEN try_cast({part[0]} || '-' || "
+    return (f"(CASE WHEN regexp_matches({c}, '{_DATE}') AND {part[0]} <> '0000' "
+            f"THEN try_cast({part[0]} || '-' || "
             f"lpad({part[1]}, 2, '0') || '-' || lpad({part[2]}, 2, '0') AS DATE) END)")
 
 

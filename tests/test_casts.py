@@ -16,11 +16,11 @@ def _apply(spark, fn, values, dtype="string"):
 def test_safe_date(spark):
     values = ["2017-02-25", "2017-02-25 00:00:00", "2017/02/25", "2017-2-5", "1843-12-21",
               "2017-02-30", "25-02-2017", "NaT", "", "2017", "45325", " 2024.2.5x", "2024-13-01",
-              "31-03-2024", None]
+              "31-03-2024", None, "0000-01-01"]
     got = _apply(spark, safe_date, values)
     d = dt.date
     assert got == [d(2017, 2, 25), d(2017, 2, 25), d(2017, 2, 25), d(2017, 2, 5), d(1843, 12, 21),
-                   None, None, None, None, None, None, d(2024, 2, 5), None, None, None]
+                   None, None, None, None, None, None, d(2024, 2, 5), None, None, None, None]
 
 
 def test_safe_integer(spark):
