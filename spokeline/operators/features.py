@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spokeline.session import shared_root
+
 # Largest vocabulary a category column may have before encoding refuses it.
 DEFAULT_MAX_VOCABULARY = 1000
 
@@ -134,12 +136,15 @@ def exact_fraction_cut(df: DataFrame, key: str, fraction: float, seed: int,
     and the key only, independent of partitioning or order. The order is
     found without a global sort: keys are counted per hash bucket (2**bits
     buckets, a small table), the bucket holding the cut is located from running
-    counts, and only that bucket is ranked to find the exact threshold.
+    counts, and only that bucket is ranked to find the exact threshold. The
+    hashed distinct keys are checkpointed once to the shared folder, so both
+    passes read them back instead of recomputing the distinct.
     """
     keys = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     h = _order_hash(F.col("_k"), seed)
+    shared_root(df.sparkSession)
     hashed = keys.select("_k", h.alias("_h"),
-                         F.shiftright(h, 64 - bucket_bits).alias("_b"))
+                         F.shiftright(h, 64 - bucket_bits).alias("_b")).checkpoint(eager=True)
     counts = sorted((r["_b"], r["n"]) for r in
                     hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect())
     total = sum(n for _, n in counts)
