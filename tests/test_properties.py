@@ -119,3 +119,23 @@ def test_split_is_disjoint_and_complete(spark, sf01):
     customers = jobs.customer_level_split_job(spark, sf01)
     mixed = customers.groupBy("customer_id").agg(F.countDistinct("is_test").alias("k"))
     assert mixed.where("k > 1").count() == 0
+
+
+def test_approx_medians_within_rank_band(spark, sf01):
+    features = jobs._features(spark, sf01)
+    approx = {r["feature"]: r["median"] for r in jobs.approx_feature_medians_job(spark, sf01).collect()}
+    for feature, median in approx.items():
+        col = F.col(feature)
+        stats = features.agg(F.count(col).alias("m"), F.count_if(col < median).alias("below"),
+                             F.count_if(col <= median).alias("upto")).collect()[0]
+        m = stats["m"]
+        # some rank r in (below, upto] of the median value lies within 0.001 m of m/2
+        assert stats["below"] < stats["upto"]
+        assert stats["below"] + 1 <= m / 2 + 0.001 * m and stats["upto"] >= m / 2 - 0.001 * m
+
+
+def test_approx_cardinality_within_five_percent(spark, sf01):
+    dem = spark.read.parquet(f"{sf01}/customer_demographic.parquet")
+    for r in jobs.approx_category_cardinality_job(spark, sf01).collect():
+        exact = dem.select(r["column_name"]).distinct().count()
+        assert abs(r["distinct_values"] - exact) <= 0.05 * exact
