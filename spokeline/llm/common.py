@@ -129,10 +129,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return found
 
 
-def byte_windows(data: np.ndarray, width: int) -> np.ndarray:
-    """For each position the next ``width`` bytes (at most 4) as one integer,
-    padded with zero at the end."""
+def byte_windows(data: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
+    """For each position the next ``width`` bytes (at most 4) of its row as one
+    integer, padded with zeros at the row's end."""
     codes = data.astype(np.uint32)
     for step in range(1, width):
-        codes[:-step or None] |= data[step:].astype(np.uint32) << np.uint32(8 * step)
+        codes[:-step] |= data[step:].astype(np.uint32) << np.uint32(8 * step)
+    for left in range(1, width):
+        last = rows[1:] - left
+        codes[last[last >= rows[:-1]]] &= np.uint32((1 << 8 * left) - 1)
     return codes

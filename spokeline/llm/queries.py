@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm import simhash_tiles
+from spokeline.llm import language_mixture, simhash_tiles, subword_quality
+from spokeline.llm.common import fold
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +19,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash_tiles.near_duplicates(_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of every document, learned from three quarters of those labelled."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 4) == 2)
+    model = language_mixture.fit(docs.where("not held_out"))
+    return language_mixture.identify(docs, model).select(
+        "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "languages")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of those labelled."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 5) == 0)
+    labels = _table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
+    model = subword_quality.fit(docs, labels)
+    return subword_quality.score(docs, model).select(
+        "doc_id", "held_out", F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))

@@ -5,4 +5,4 @@ import pytest
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
