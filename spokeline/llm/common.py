@@ -72,6 +72,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 def utf8_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows as one array, and each row's start (one more
     entry than rows). A null row is empty."""
+    if not len(column):
+        return np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)
     if pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type):
         width = np.int64
     else:

@@ -121,7 +121,8 @@ def fit(docs: DataFrame, language_column: str = "lang") -> LanguageModel:
                                 + np.bincount(found[own], minlength=BUCKETS + 1)[:BUCKETS])
         for name, table in counts.items():
             met = np.flatnonzero(table)
-            yield pa.record_batch({"lang": [name] * len(met), "bucket": met, "n": table[met]})
+            yield pa.record_batch({"lang": pa.array([name] * len(met), pa.string()),
+                                   "bucket": met, "n": table[met]})
 
     labelled = docs.select("text", F.col(language_column).alias("lang")).where("lang is not null")
     found = (labelled.mapInArrow(run, "lang string, bucket long, n long")

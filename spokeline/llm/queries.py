@@ -6,9 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm import language_mixture, simhash_tiles, subword_quality
+from spokeline.llm import language_mixture, simhash_tiles, subword_quality, url_filter
 from spokeline.llm.common import fold
 
+URL_RULES = (
+    url_filter.Rule(url_filter.ALLOW, "com", "/"),
+    url_filter.Rule(url_filter.BLOCK, "example.com", "/en/"),
+    url_filter.Rule(url_filter.ALLOW, "www.example.com", "/en/"),
+    url_filter.Rule(url_filter.BLOCK, "net", "/es/"),
+    url_filter.Rule(url_filter.BLOCK, "net", "/fr/"),
+)
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -37,3 +45,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return subword_quality.score(docs, model).select(
         "doc_id", "held_out", F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each crawled page, by its address."""
+    return url_filter.judge(_table(spark, data_dir, "pages"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "difference")
