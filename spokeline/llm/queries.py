@@ -3,10 +3,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm import language_mixture, simhash_tiles, subword_quality, url_filter
+from spokeline.llm import byte_bpe, language_mixture, simhash_tiles, subword_quality, url_filter
 from spokeline.llm.common import fold
 
 URL_RULES = (
@@ -51,3 +53,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each crawled page, by its address."""
     return url_filter.judge(_table(spark, data_dir, "pages"), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "difference")
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count and digests of every document's ids and of the bytes they decode to."""
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"],
+                                             "byte_bpe_multi_50k.tiktoken"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks).drop("text"), ranks)
+    return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
