@@ -7,6 +7,7 @@ instead of a regular expression. Pieces then go through a cache of merged pairs.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import unicodedata
 from collections.abc import Iterator
@@ -255,18 +256,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-_vocabularies: dict[int, Vocabulary] = {}
+_vocabularies: dict[str, Vocabulary] = {}
 
 
 def shared_vocabulary(spark: SparkSession, ranks: dict[bytes, int]):
     """A function that gives each worker process its one copy of the vocabulary."""
     sent = spark.sparkContext.broadcast(ranks)
+    name = hashlib.sha1(repr(ranks).encode()).hexdigest()
 
     def own() -> Vocabulary:
-        if sent.id not in _vocabularies:
+        if name not in _vocabularies:
             _vocabularies.clear()
-            _vocabularies[sent.id] = Vocabulary(sent.value)
-        return _vocabularies[sent.id]
+            _vocabularies[name] = Vocabulary(sent.value)
+        return _vocabularies[name]
 
     return own
 
