@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm import byte_bpe, language_mixture, simhash_tiles, subword_quality, url_filter
+from spokeline.llm import (byte_bpe, exact_fit_packing, language_mixture, simhash_tiles,
+                           subword_quality, url_filter)
 from spokeline.llm.common import fold
 
 URL_RULES = (
@@ -64,3 +65,17 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every piece of every document in training sequences of 1024 tokens."""
+    return pack_texts(_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packing of any documents, with a checksum of each piece's token ids."""
+    ranks = exact_fit_packing.read_byte_level_file(
+        os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = exact_fit_packing.cut(docs, ranks)
+    return exact_fit_packing.pack(pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
