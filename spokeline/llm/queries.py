@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm import (byte_bpe, exact_fit_packing, language_mixture, simhash_tiles,
-                           subword_quality, url_filter)
+from spokeline.llm import (byte_bpe, exact_fit_packing, grid_join, language_mixture,
+                           simhash_tiles, subword_quality, url_filter)
 from spokeline.llm.common import fold
 
 URL_RULES = (
@@ -79,3 +79,9 @@ def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     pieces = exact_fit_packing.cut(docs, ranks)
     return exact_fit_packing.pack(pieces.select(
         "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings that share a label."""
+    found = grid_join.near_duplicates(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
