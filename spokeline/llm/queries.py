@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.llm import (byte_bpe, exact_fit_packing, grid_join, language_mixture,
-                           simhash_tiles, subword_quality, url_filter)
+                           norm_buckets, simhash_tiles, subword_quality, url_filter)
 from spokeline.llm.common import fold
 
 URL_RULES = (
@@ -85,3 +85,15 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings that share a label."""
     found = grid_join.near_duplicates(_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others, by the inner
+    product of vectors rounded down to 64ths."""
+    scaled = _table(spark, data_dir, "embeddings").select("vec_id", F.transform(
+        F.col("embedding").cast("array<double>"),
+        # Rounding makes integers of components that are not finite.
+        lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(x * 64).cast("double"))
+    ).alias("embedding"))
+    found = norm_buckets.top_k(scaled.where("vec_id % 20 = 0"), scaled, 20)
+    return found.withColumn("score", F.col("score").cast("long"))
