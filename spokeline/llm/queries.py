@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.llm import (byte_bpe, exact_fit_packing, grid_join, language_mixture,
-                           norm_buckets, simhash_tiles, subword_quality, url_filter)
+                           norm_buckets, record_chunks, simhash_tiles, subword_quality, url_filter)
 from spokeline.llm.common import fold
 
 URL_RULES = (
@@ -97,3 +97,9 @@ def top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     ).alias("embedding"))
     found = norm_buckets.top_k(scaled.where("vec_id % 20 = 0"), scaled, 20)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as found in WARC archives that were written from the table and read back."""
+    chunks = record_chunks.archive_and_read(_table(spark, data_dir, "pages"))
+    return record_chunks.record_summary(chunks).withColumnRenamed("record_id", "page_id")

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from spokeline.llm import grid_join
-from spokeline.llm.grid_join import near_duplicates
+from spokeline.llm.grid_join import join_intervals, near_duplicates
 
 SCHEMA = "vec_id long, embedding array<float>, label int, component_id string"
 
@@ -19,13 +19,19 @@ def by_definition(rows, least=0.93):
     return sorted((rows[i][0], len(links[i]), group[i]) for i in links)
 
 
-@pytest.fixture(params=[(256, 2048), (4, 16)])
-def sizes(request, monkeypatch):
-    monkeypatch.setattr(grid_join, "LEAF_ROWS", request.param[0])
-    monkeypatch.setattr(grid_join, "BLOCK_ROWS", request.param[1])
+def test_halved_intervals_find_every_pair(monkeypatch):
+    monkeypatch.setattr(grid_join, "LEAF_ROWS", 4)
+    draw = np.random.default_rng(1)
+    a, b = (np.sort(draw.normal(size=(n, 3)), axis=0) for n in (90, 61))
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (a, b))
+    found = []
+    join_intervals(a, b, 2, np.sqrt(2 - 2 * 0.97) + 1e-9, 0.97, lambda x, y: found.extend(zip(x, y)))
+    assert sorted(found) == [tuple(p) for p in np.argwhere(a @ b.T >= 0.97)]
 
 
-def test_equals_all_pairs(spark, sizes):
+@pytest.mark.parametrize("rows_in_block", [2048, 16])
+def test_equals_all_pairs(spark, monkeypatch, rows_in_block):
+    monkeypatch.setattr(grid_join, "BLOCK_ROWS", rows_in_block)
     draw = np.random.default_rng(8)
     centres = draw.normal(size=(25, 12))
     vectors = [centres[k % 25] + draw.normal(size=12) * 0.25 for k in range(260)]
