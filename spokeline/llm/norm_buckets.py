@@ -124,11 +124,16 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, id_column: str = "v
         return (np.frombuffer(row[f"{prefix}vectors"]).reshape(len(ids), -1), ids,
                 np.array(row[f"{prefix}lengths"]))
 
+    side = buckets.select(*[F.col(c).alias(f"b_{c}") for c in ("ids", "lengths", "vectors", "longest")])
+    # One bucket, whose size is fixed, goes to every task.
+    start = side.orderBy(F.desc("b_longest"), F.col("b_ids")[0]).first()
+    longest = queries.sparkSession.sparkContext.broadcast(start and start.asDict())
+
     def first_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            (vectors, ids, lengths), (bucket, others, sizes) = unpack(row), unpack(row, "b_")
+            vectors, ids, lengths = unpack(row)
             needed = np.full(len(ids), -np.inf)
-            for query, _, scores in search_bucket(vectors, ids, needed, bucket, others, sizes, k):
+            for query, _, scores in search_bucket(vectors, ids, needed, *unpack(longest.value, "b_"), k):
                 if len(scores) == k:
                     needed[query] = scores[-1]
             values = {"ids": row["ids"], "vectors": row["vectors"], "lengths": row["lengths"],
@@ -137,12 +142,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, id_column: str = "v
                 "ids": pa.list_(pa.int64()), "vectors": pa.binary(), "lengths": pa.list_(pa.float64()),
                 "needed": pa.list_(pa.float64())}))
 
-    side = buckets.select(*[F.col(c).alias(f"b_{c}") for c in ("ids", "lengths", "vectors", "longest")])
-    # One bucket, whose size is fixed, goes to every task.
-    start = side.orderBy(F.desc("b_longest"), F.col("b_ids")[0]).limit(1).withColumn("one", F.lit(1))
-    known = stored(asked.withColumn("one", F.lit(1)).join(F.broadcast(start), "one").drop("one", "longest", "b_longest")
-                   .mapInArrow(first_scores, "ids array<long>, vectors binary, lengths array<double>, "
-                                             "needed array<double>"), "scored_queries")
+    if start is None:
+        asked = asked.limit(0)
+    known = stored(asked.mapInArrow(first_scores, "ids array<long>, vectors binary, lengths array<double>, "
+                                                  "needed array<double>"), "scored_queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
