@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.llm import (byte_bpe, exact_fit_packing, grid_join, language_mixture,
-                           norm_buckets, record_chunks, simhash_tiles, subword_quality, url_filter)
+                           maxent_scoring, norm_buckets, record_chunks, simhash_tiles, subword_quality, url_filter)
 from spokeline.llm.common import fold
 
 URL_RULES = (
@@ -103,3 +103,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as found in WARC archives that were written from the table and read back."""
     chunks = record_chunks.archive_and_read(_table(spark, data_dir, "pages"))
     return record_chunks.record_summary(chunks).withColumnRenamed("record_id", "page_id")
+
+
+def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from four fifths of them."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "text")
+    model, counts = maxent_scoring.fit(docs.where("not held_out"))
+    return maxent_scoring.score(docs, model, counts).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
