@@ -21,6 +21,8 @@ from spokeline.functions.util import as_col
 DATE_PATTERN = r"^\s*(\d{4})[-/.](\d{1,2})[-/.](\d{1,2})(\D|$)"
 # A decimal number: sign, digits, optional point and fraction, optional exponent.
 INTEGER_TEXT_PATTERN = r"^\s*([+-]?\d+(\.\d*)?([eE][+-]?\d+)?)\s*$"
+# Zero, whatever its exponent.
+ZERO_TEXT_PATTERN = r"^\s*[+-]?0+(\.0*)?([eE][+-]?\d+)?\s*$"
 # A plain decimal for floats: sign, digits with optional point and fraction, or
 # a point and digits, optional exponent.
 REAL_TEXT_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -48,8 +50,8 @@ def safe_integer(text) -> Column:
     """Decimal text to a 32-bit integer, halves rounded away from zero; else NULL."""
     c = as_col(text)
     body = F.regexp_extract(c, INTEGER_TEXT_PATTERN, 1)
-    return F.when(c.rlike(INTEGER_TEXT_PATTERN),
-                  body.try_cast("decimal(38,0)").try_cast("int")).cast("int")
+    return F.when(c.rlike(ZERO_TEXT_PATTERN), 0).when(
+        c.rlike(INTEGER_TEXT_PATTERN), body.try_cast("decimal(38,0)").try_cast("int")).cast("int")
 
 
 def safe_real(text) -> Column:

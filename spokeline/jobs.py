@@ -20,6 +20,7 @@ from spokeline import schemas as S
 from spokeline.functions.casts import (safe_boolean, safe_date, safe_integer, safe_real,
                                        strict_integer, stringify)
 from spokeline.functions.codes import age_days, boolean_code, prefix_code, value_code
+from spokeline.functions.util import zoneless
 from spokeline.operators import features as FE
 from spokeline.operators import forest as FO
 from spokeline.operators.keyed import insert_if_absent, stamp_insert, upsert
@@ -238,8 +239,8 @@ def _delivery(sheet: DataFrame, at: dt.datetime | None) -> dt.datetime:
 def upsert_job(spark, data_dir, delivery: dt.datetime | None = None):
     sheet = read_landed(spark, data_dir, "sheet_transactions")
     d = _delivery(sheet, delivery)
-    target = W.stored_products(sheet.where(F.col("extracted_at") < F.lit(d)))
-    batch = first_per_key(W.typed_product_lines(sheet.where(F.col("extracted_at") == F.lit(d))),
+    target = W.stored_products(sheet.where(F.col("extracted_at") < zoneless(d)))
+    batch = first_per_key(W.typed_product_lines(sheet.where(F.col("extracted_at") == zoneless(d))),
                           ["product_id"], ["src_file", "src_row"], S.PRODUCT_ATTRIBUTES)
     return upsert(target, batch, ["product_id"], load_ts=d,
                   attributes=S.PRODUCT_ATTRIBUTES).select(*S.DWH_PRODUCTS.fieldNames())
@@ -251,10 +252,10 @@ def insert_if_absent_job(spark, data_dir, delivery: dt.datetime | None = None):
     cols = ["first_name", "last_name", "gender", "wealth_segment", "owns_car"]
     typed = dem.select(strict_integer("customer_id", "customer_id").alias("customer_id"),
                        *cols, *S.LOAD_ORDER)
-    before = first_per_key(typed.where(F.col("extracted_at") < F.lit(d)), ["customer_id"],
+    before = first_per_key(typed.where(F.col("extracted_at") < zoneless(d)), ["customer_id"],
                            S.LOAD_ORDER, cols + ["extracted_at"])
     target = before.select("customer_id", *cols, F.col("extracted_at").alias("create_dt"))
-    batch = typed.where(F.col("extracted_at") == F.lit(d)).select(
+    batch = typed.where(F.col("extracted_at") == zoneless(d)).select(
         "customer_id", *cols, "src_file", "src_row")
     added = insert_if_absent(target.withColumn("update_dt", F.col("create_dt")), batch,
                              ["customer_id"], ["src_file", "src_row"], load_ts=d)
@@ -266,8 +267,8 @@ def stamp_insert_job(spark, data_dir, load_ts: dt.datetime | None = None):
     d = _delivery(sheet, None)
     ids = sheet.select(strict_integer("transaction_id", "transaction_id").alias("transaction_id"),
                        "extracted_at")
-    earlier = ids.where(F.col("extracted_at") < F.lit(d)).select("transaction_id")
-    batch = (ids.where(F.col("extracted_at") == F.lit(d)).select("transaction_id").distinct()
+    earlier = ids.where(F.col("extracted_at") < zoneless(d)).select("transaction_id")
+    batch = (ids.where(F.col("extracted_at") == zoneless(d)).select("transaction_id").distinct()
              .join(earlier, "transaction_id", "left_anti"))
     return stamp_insert(batch, load_ts)
 
@@ -338,7 +339,7 @@ def stage_replace_job(spark, data_dir):
     sheet = read_landed(spark, data_dir, "sheet_transactions")
     deliveries = sorted(r[0] for r in sheet.select("extracted_at").distinct().collect())
     for d in deliveries:
-        rows = landed_once(sheet.where(F.col("extracted_at") == F.lit(d)))
+        rows = landed_once(sheet.where(F.col("extracted_at") == zoneless(d)))
         store.replace("stg_transactions", conform(rows.drop("extracted_at"), S.STG_TRANSACTIONS))
     return store.read("stg_transactions")
 
@@ -505,7 +506,7 @@ def score_latest_batch_job(spark, data_dir):
     sheet = read_landed(spark, data_dir, "sheet_transactions")
     latest = sheet.agg(F.max("extracted_at")).collect()[0][0]
     txn = W.stored_transactions(sheet)
-    recent = txn.where(F.col("create_dt") == F.lit(latest)).select("transaction_id")
+    recent = txn.where(F.col("create_dt") == zoneless(latest)).select("transaction_id")
     _, model = T.load_newest_model(store)
     scored = FO.score(model, features.join(recent, "transaction_id", "left_semi"),
                       ["transaction_id"])

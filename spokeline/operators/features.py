@@ -11,9 +11,6 @@ from pyspark.sql.window import Window
 
 from spokeline.session import shared_root
 
-# Largest vocabulary a category column may have before encoding refuses it.
-DEFAULT_MAX_VOCABULARY = 1000
-
 
 def category_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Sorted distinct non-NULL values of each column, in one pass.
@@ -31,15 +28,8 @@ def category_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     return distinct.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def collect_vocabulary(vocabulary: DataFrame, columns: list[str],
-                       max_values: int = DEFAULT_MAX_VOCABULARY) -> dict[str, list[str]]:
-    """Bring a vocabulary table to the driver, refusing one larger than
-    ``max_values`` per column (indicator columns must stay bounded)."""
-    counts = {r["column_name"]: r["n"] for r in
-              vocabulary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_big = {c: n for c, n in counts.items() if n > max_values}
-    if too_big:
-        raise ValueError(f"vocabulary over {max_values} values: {too_big}")
+def collect_vocabulary(vocabulary: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """Bring a vocabulary table to the driver, which names the indicators from it."""
     out = {c: [] for c in columns}
     for r in vocabulary.collect():
         out[r["column_name"]].append((r["position"], r["value"]))
@@ -52,9 +42,8 @@ def indicator_map(column, values: list[str]) -> Column:
     c = column if isinstance(column, Column) else F.col(column)
     if not values:
         return F.create_map().cast("map<string,int>")
-    keys = F.array(*[F.lit(v) for v in values])
-    flags = F.array(*[F.when(c == F.lit(v), 1).otherwise(0) for v in values])
-    return F.map_from_arrays(keys, flags)
+    keys = F.lit(values)
+    return F.map_from_arrays(keys, F.transform(keys, lambda v: F.when(c == v, 1).otherwise(0)))
 
 
 def one_hot(df: DataFrame, vocabulary: dict[str, list[str]]) -> DataFrame:
@@ -115,12 +104,10 @@ def approx_medians(df: DataFrame, columns: list[str], accuracy: int = 10000) ->
 def feature_array(df: DataFrame, numeric: list[str], vocabulary: dict[str, list[str]],
                   medians: dict[str, float | None]) -> Column:
     """``array<double>``: numeric columns (NULL filled with its median), then the
-    indicators of each vocabulary column in order."""
+    indicators of each vocabulary column in order (the order of its map's entries)."""
     parts = [F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)).cast("double"))
              for c in numeric]
-    for c, vals in vocabulary.items():
-        parts += [F.col(c).getItem(v).cast("double") for v in vals]
-    return F.array(*parts)
+    return F.concat(F.array(*parts), *[F.map_values(c).cast("array<double>") for c in vocabulary])
 
 
 def _order_hash(key: Column, seed: int) -> Column:

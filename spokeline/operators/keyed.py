@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.functions.util import zoneless
 from spokeline.operators.relational import first_per_key
 
 
@@ -16,7 +17,7 @@ def _ts(value) -> Column:
         return value.cast("timestamp_ntz")
     if value is None:
         value = dt.datetime.now().replace(microsecond=0)
-    return F.lit(value).cast("timestamp_ntz")
+    return zoneless(value)
 
 
 def stamp_insert(df: DataFrame, load_ts=None) -> DataFrame:

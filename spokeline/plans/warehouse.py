@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from spokeline import schemas as S
 from spokeline.functions.casts import (integer_text, safe_boolean, safe_date, safe_real,
                                        strict_integer)
+from spokeline.functions.util import zoneless
 from spokeline.operators.keyed import new_rows, upsert
 from spokeline.operators.relational import first_per_key
 from spokeline.sources.tables import TableStore
@@ -197,8 +198,19 @@ def ensure_tables(store: TableStore, tables: tuple[str, ...] = (TRANSACTIONS, CU
         store.ensure(_log_name(t), S.DELIVERY_LOG)
 
 
+def of_deliveries(rows: DataFrame, deliveries: list[dt.datetime], column: str = "extracted_at") -> DataFrame:
+    """The rows of the given deliveries."""
+    return rows.where(F.col(column).isin([zoneless(d) for d in deliveries]))
+
+
 def _select(sheet: DataFrame, deliveries: list[dt.datetime]) -> DataFrame:
-    return sheet.where(F.col("extracted_at").isin(deliveries))
+    """The rows of pending deliveries, all of which must have some: a delivery
+    without rows would be recorded as loaded for nothing."""
+    chosen = of_deliveries(sheet, deliveries)
+    missing = sorted(set(deliveries) - set(delivery_times(chosen)))
+    if missing:
+        raise ValueError(f"no landed rows for pending deliveries {[str(d) for d in missing]}")
+    return chosen
 
 
 def load_transactions(store: TableStore, sheet: DataFrame, max_deliveries: int | None = None,
@@ -235,7 +247,7 @@ def load_customers(store: TableStore, demographic: DataFrame, addresses: DataFra
     deliveries = deliveries[:max_deliveries]
     if deliveries:
         batch = customer_batch(_select(demographic, deliveries),
-                               _select(addresses, deliveries)).persist()
+                               of_deliveries(addresses, deliveries)).persist()
         try:
             target = store.read(CUSTOMERS)
             store.append(CUSTOMERS, new_rows(target, batch, ["customer_id"],
