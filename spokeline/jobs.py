@@ -29,6 +29,7 @@ from spokeline.operators.relational import (conform, dense_index, first_per_key,
 from spokeline.plans import catalogue as C
 from spokeline.plans import features as PF
 from spokeline.plans import reports as R
+from spokeline.plans import sales as SA
 from spokeline.plans import training as T
 from spokeline.plans import warehouse as W
 from spokeline.session import apply_runtime_conf, new_workspace
@@ -573,3 +574,24 @@ def customer_channel_mix_job(spark, data_dir):
 def product_price_history_job(spark, data_dir):
     batches = W.product_delivery_batches(read_landed(spark, data_dir, "sheet_transactions"))
     return R.product_price_history(batches)
+
+
+# --- reports on the stored warehouse ---------------------------------------------
+
+def _stored_warehouse(spark, data_dir, label: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    store = _start(spark, label)
+    W.load_warehouse(store, *_sheets(spark, data_dir))
+    return store.read(W.TRANSACTIONS), store.read(W.PRODUCTS), store.read(W.CUSTOMERS)
+
+
+def sales_cube_job(spark, data_dir):
+    return SA.sales_cube(*_stored_warehouse(spark, data_dir, "sales-cube"))
+
+
+def customer_history_job(spark, data_dir):
+    _, demographic, addresses = _sheets(spark, data_dir)
+    return SA.customer_history(demographic, addresses)
+
+
+def customer_value_scores_job(spark, data_dir, as_of: dt.date = AS_OF):
+    return SA.customer_value_scores(*_stored_warehouse(spark, data_dir, "value-scores"), as_of)

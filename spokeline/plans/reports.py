@@ -64,7 +64,7 @@ def product_attribute_conflicts(sheet: DataFrame) -> DataFrame:
 
     Lines are reduced to distinct attribute tuples per pair first (a partial
     aggregation, so best-selling products do not crowd one task); the
-    per-attribute distinct counts then run over those few tuples.
+    least and greatest value of each attribute are then compared over those few tuples.
     """
     lines = landed_once(sheet.select("product_id", *S.PRODUCT_ATTRIBUTES, *S.LOAD_ORDER)).select(
         strict_integer("product_id", "product_id").alias("product_id"), "extracted_at",
@@ -73,9 +73,8 @@ def product_attribute_conflicts(sheet: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
     per_pair = tuples.groupBy("product_id", "extracted_at").agg(
         F.sum("n").alias("lines"), F.count(F.lit(1)).alias("variants"),
-        *[F.count_distinct(a).alias(f"d_{a}") for a in S.PRODUCT_ATTRIBUTES])
-    conflict = reduce(lambda a, b: a | b, [F.col(f"d_{a}") > 1 for a in S.PRODUCT_ATTRIBUTES])
-    return per_pair.where(conflict).select("product_id", "extracted_at",
+        reduce(lambda a, b: a | b, [F.min(a) != F.max(a) for a in S.PRODUCT_ATTRIBUTES]).alias("conflict"))
+    return per_pair.where("conflict").select("product_id", "extracted_at",
                                            F.col("lines").cast("long"),
                                            F.col("variants").cast("long"))
 
@@ -168,15 +167,6 @@ def quarantine_reason(sheet: DataFrame) -> DataFrame:
     return sheet.withColumn("reason", reason)
 
 
-def quarantine_bad_rows(sheet: DataFrame) -> DataFrame:
-    """Landed lines that have a problem, once per (src_file, src_row)."""
-    needed = ["transaction_id", "product_id", "customer_id", "transaction_date", "online_order",
-              "list_price", "standard_cost", "src_file", "src_row"]
-    flagged = quarantine_reason(landed_once(sheet.select(*needed)))
-    return flagged.where(F.col("reason").isNotNull()).select(
-        "src_file", "src_row", "transaction_id", "reason")
-
-
 def customer_channel_mix(features: DataFrame) -> DataFrame:
     """Per wealth segment and industry: feature rows, online orders among them and
     the online share; the descriptive view behind the order-channel model."""

@@ -98,7 +98,3 @@ class TableStore:
             return False
         self.replace(name, self.spark.createDataFrame([], schema))
         return True
-
-    def drop_uncommitted_marker(self, name: str) -> list[str]:
-        """Folders of the table whose write never committed (for reporting)."""
-        return [full for _, _, full, ok in self._listing(name) if not ok]
