@@ -80,3 +80,9 @@ def test_stringify(spark):
                     stringify("s", "string")).collect()
     assert [tuple(r) for r in got] == [("5", "2017-02-25 00:00:00", "True", "x"),
                                        ("", "", "False", "")]
+
+
+def test_safe_integer_zero_with_any_exponent(spark):
+    texts = ["0e60", "-0.0E+99", " 00e-80 ", "0", "1e60"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(safe_integer("t")).collect()
+    assert [r[0] for r in rows] == [0, 0, 0, 0, None]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from spokeline.operators import features as FE
 from spokeline.operators.keyed import insert_if_absent, upsert
-from spokeline.operators.metrics import approx_roc_auc, confusion_metrics, roc_auc
-from spokeline.operators.relational import conform, dense_index, first_per_key, key_violations
+from spokeline.operators.metrics import approx_roc_auc, confusion_metrics, roc_auc, roc_auc_of_counts
+from spokeline.operators.relational import conform, dense_index, first_per_key, key_violations, union_all
 from spokeline.schemas import text_schema
 
 T0 = dt.datetime(2024, 1, 1)
@@ -122,3 +122,31 @@ def test_roc_auc_matches_brute_force(spark):
     want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert math.isclose(roc_auc(df, "y", "s", scores_per_bucket=7).collect()[0][0], want, rel_tol=1e-12)
     assert abs(approx_roc_auc(df, "y", "s").collect()[0][0] - want) < 0.005
+
+
+def test_roc_auc_of_billions_of_rows(spark):
+    n = 4_000_000_000
+    counts = spark.createDataFrame([(0.1, n, 3 * n), (0.9, 3 * n, n)], "s double, pos long, neg long")
+    assert roc_auc_of_counts(counts).first()[0] == 0.75
+
+
+def test_vocabulary_of_any_size(spark):
+    df = spark.range(1001).select(F.format_string("v%04d", "id").alias("c"), F.col("id").alias("n"))
+    vocabulary = FE.collect_vocabulary(FE.category_vocabulary(df, ["c"]), ["c"])
+    encoded = FE.one_hot(df, vocabulary)
+    features = encoded.select("n", FE.feature_array(encoded, ["n"], vocabulary, {}).alias("f")).where("n in (0, 1000)").collect()
+    assert all(len(r.f) == 1002 and r.f[0] == r.n and r.f.index(1.0, 1) == r.n + 1 and sum(r.f[1:]) == 1 for r in features)
+
+
+def test_forest_with_many_categories(spark):
+    from spokeline.operators import forest as FO
+    df = spark.range(3003).selectExpr("format_string('v%04d', id % 1001) c", "id % 2 n", "CAST(id % 2 AS INT) y")
+    values = [f"v{i:04d}" for i in range(1001)]
+    model = FO.fit_forest(df, ["n"], {"c": values}, {"n": 0.0}, "y", FO.ForestSpec(num_trees=3, max_depth=2))
+    unseen = spark.createDataFrame([("other", 1), (None, None)], "c string, n long")
+    assert FO.score(model, unseen).count() == 2
+
+
+def test_union_all_keeps_repeats_and_matches_names(spark):
+    a, b = spark.createDataFrame([(1, "x")], "i int, t string"), spark.createDataFrame([("x", 1), ("y", 2)], "t string, i int")
+    assert sorted(map(tuple, union_all([a, b]).collect())) == [(1, "x"), (1, "x"), (2, "y")]
