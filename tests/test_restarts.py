@@ -1,5 +1,6 @@
 """Loads, streams and crawls give the same result in any time zone and after any stop."""
 
+import datetime as dt
 import os
 import subprocess
 import sys
@@ -7,7 +8,10 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from spokeline.operators import forest as FO
 from spokeline.plans import catalogue as C
+from spokeline.plans import features as PF
+from spokeline.plans import warehouse as W
 from spokeline.session import new_workspace
 from spokeline.sources.landed import read_landed
 from spokeline.sources.tables import TableStore
@@ -120,3 +124,21 @@ def test_later_files_of_a_loaded_delivery_raise(spark):
     with pytest.raises(ValueError, match="loaded already"):
         handle(notice(folders[1]), 1)
     assert seen == [3, 3]
+
+
+def test_transactions_are_scored_once_their_customer_is_stored(spark, sf001):
+    sheet, people, addresses = (read_landed(spark, sf001, t) for t in (
+        "sheet_transactions", "customer_demographic", "customer_address"))
+    as_of = dt.date(2024, 7, 1)
+    features = PF.feature_rows(W.stored_transactions(sheet), W.stored_customers(people, addresses), as_of)
+    model = FO.fit_forest(features, ["age"], {}, {"age": 40.0}, "online_order", FO.ForestSpec(num_trees=2, max_depth=2))
+    store = TableStore(spark, new_workspace(spark, "late-customers"))
+    W.ensure_tables(store)
+    handle = SD.transactions_handler(store, SD.scoring_step(store, model, as_of))
+    handle(sheet, 0)
+    assert store.read("stream_predictions").count() == 0
+    W.load_customers(store, people, addresses)
+    handle(sheet, 0)
+    handle(sheet, 1)
+    scored = store.read("stream_predictions").select("transaction_id")
+    assert scored.exceptAll(features.select("transaction_id")).count() == 0 < scored.count() == features.count()
