@@ -116,7 +116,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, id_column: str = "v
         "array<double>").alias("vector")).where(F.forall("vector", finite)))
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     order = [length.desc(), F.col("id")]
-    buckets = stored(_blocks(read(candidates).repartitionByRange(*order).sortWithinPartitions(*order)), "buckets")
+    # As many partitions as there are full buckets, so that none is much shorter.
+    parts = max(1, -(-candidates.count() // BUCKET_ROWS))
+    buckets = stored(_blocks(read(candidates).repartitionByRange(parts, *order).sortWithinPartitions(*order)), "buckets")
     asked = stored(_blocks(read(queries)), "queries")
 
     def unpack(row: dict, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,7 +128,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, id_column: str = "v
 
     side = buckets.select(*[F.col(c).alias(f"b_{c}") for c in ("ids", "lengths", "vectors", "longest")])
     # One bucket, whose size is fixed, goes to every task.
-    start = side.orderBy(F.desc("b_longest"), F.col("b_ids")[0]).first()
+    top = side.select("b_longest", F.col("b_ids")[0].alias("id")).orderBy(F.desc("b_longest"), "id").first()
+    start = top and side.where((F.col("b_longest") == top.b_longest) & (F.col("b_ids")[0] == top.id)).first()
     longest = queries.sparkSession.sparkContext.broadcast(start and start.asDict())
 
     def first_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
