@@ -412,11 +412,8 @@ def train_test_split_job(spark, data_dir):
 def customer_level_split_job(spark, data_dir):
     store = _start(spark, "customer-split")
     txn, cust = _stored(spark, data_dir)
-    rows = PF.feature_rows(txn, cust, AS_OF).join(
-        txn.select("transaction_id", "customer_id"), "transaction_id")
-    stored = PF.full_refresh(store, "ml_data_by_customer", rows.select("transaction_id",
-                                                                         "customer_id"),
-                             rows.select("transaction_id", "customer_id").schema)
+    rows = PF.feature_rows(txn, cust, AS_OF, ("customer_id",)).select("transaction_id", "customer_id")
+    stored = PF.full_refresh(store, "ml_data_by_customer", rows, rows.schema)
     return FE.split_flag(stored, "customer_id").select("transaction_id", "customer_id", "is_test")
 
 
@@ -489,6 +486,12 @@ def batch_score_job(spark, data_dir):
     return T.batch_score(store, features)
 
 
+def tune_forest_job(spark, data_dir):
+    store = _start(spark, "tune-forest")
+    rows = PF.feature_rows(*_stored(spark, data_dir), AS_OF, ("customer_id",))
+    return T.tune_forest(store, PF.full_refresh(store, "ml_data_by_customer", rows, rows.schema))
+
+
 def score_saved_model_job(spark, data_dir):
     store = _start(spark, "score-saved")
     features = _features(spark, data_dir, store)

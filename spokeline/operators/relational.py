@@ -94,14 +94,14 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def dense_index(df: DataFrame, order_by: list[str], name: str = "index") -> DataFrame:
     """Number rows densely from 0 in ``order_by`` order, across the cluster.
 
-    The rows are range-partitioned and sorted, checkpointed to the shared
-    folder (so partitions are stable), counted per partition, and each row gets
-    its partition's offset plus its position inside the partition. Only the
-    per-partition counts reach the driver.
+    The rows are checkpointed to the shared folder, as range partitioning reads them
+    twice, then range-partitioned and sorted, checkpointed again (so partitions are
+    stable), counted per partition, and each row gets its partition's offset plus its
+    position inside the partition. Only the per-partition counts reach the driver.
     """
     spark = df.sparkSession
     shared_root(spark)
-    ordered = (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ordered = (df.checkpoint(eager=True).repartitionByRange(*order_by).sortWithinPartitions(*order_by)
                .checkpoint(eager=True))
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))

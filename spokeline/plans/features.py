@@ -37,13 +37,14 @@ def fact_dimension_join(transactions: DataFrame, customers: DataFrame) -> DataFr
     return t.join(c, "customer_id", "inner")
 
 
-def feature_rows(transactions: DataFrame, customers: DataFrame,
-                 as_of: dt.date | str | None = None) -> DataFrame:
+def feature_rows(transactions: DataFrame, customers: DataFrame, as_of: dt.date | str | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """One model row per joined transaction with a typed online flag and a coded
-    gender. Cancelled orders stay. A non-integer purchase count fails the job."""
+    gender. Cancelled orders stay. A non-integer purchase count fails the job.
+    ``keep`` names further columns, such as ``customer_id``, to put first."""
     joined = fact_dimension_join(transactions, customers)
     coded = joined.select(
-        "transaction_id",
+        *keep, "transaction_id",
         boolean_code("online_order").alias("online_order"),
         prefix_code("gender").alias("gender"),
         strict_integer("past_3_years_bike_related_purchases",

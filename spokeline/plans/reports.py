@@ -81,11 +81,16 @@ def product_attribute_conflicts(sheet: DataFrame) -> DataFrame:
 
 def transaction_id_conflicts(sheet: DataFrame) -> DataFrame:
     """Transaction ids on two or more distinct lines, the first line in load
-    order, and whether all copies agree on the other twelve sheet columns."""
+    order, and whether all copies agree on the other twelve sheet columns.
+
+    Repeated ids are found on the id column alone, and only their lines are compared.
+    """
     others = [c for c in S.TRANSACTION_SHEET_COLUMNS if c != "transaction_id"]
-    lines = landed_once(sheet).select(
-        strict_integer("transaction_id", "transaction_id").alias("transaction_id"),
-        F.struct(*others).alias("body"), *S.LOAD_ORDER)
+    number = strict_integer("transaction_id", "transaction_id")
+    repeated = (landed_once(sheet.select("transaction_id", *S.LOAD_ORDER)).groupBy(number.alias("_id")).count()
+                .where("count > 1").select("_id"))
+    lines = landed_once(sheet.join(repeated, number == F.col("_id"), "left_semi")).select(
+        number.alias("transaction_id"), F.struct(*others).alias("body"), *S.LOAD_ORDER)
     agg = lines.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min(F.struct(*S.LOAD_ORDER)).alias("first"),

@@ -93,6 +93,49 @@ def train_and_evaluate(store: TableStore, features: DataFrame, test_fraction: fl
             "vocabulary": vocabulary, "medians": medians, "model": model}
 
 
+def tune_forest(store: TableStore, features: DataFrame, depths: tuple[int, ...] = (5, 10, 15),
+                folds: int = 3, seed: int = 0) -> DataFrame:
+    """Choose the forest's depth by cross-validation over whole customers.
+
+    ``features`` are feature rows with ``customer_id``. Two fifths of the customers are
+    held out; the others fall into folds by a seeded hash. The depth with the highest
+    mean ROC AUC over the folds (the smaller on a tie) is fitted on all training rows,
+    measured on the customers held out, and saved as the newest model. Returns each
+    depth's ``mean_auc``, whether it was ``chosen``, and its ``test_auc``.
+    """
+    spark, vocabulary = features.sparkSession, feature_vocabulary(features)
+    fold = F.pmod(F.xxhash64(F.lit(seed + 1), "customer_id"), F.lit(folds))
+    split = with_split(features, "customer_id", seed=seed).withColumn("fold", fold).persist()
+    train = split.where(~F.col("is_test"))
+
+    def fit(rows: DataFrame, depth: int) -> tuple[PipelineModel, dict]:
+        medians = FE.lower_medians(rows, S.NUMERIC_FEATURES)
+        return FO.fit_forest(rows, S.NUMERIC_FEATURES, vocabulary, medians, S.LABEL,
+                             FO.ForestSpec(max_depth=depth)), medians
+
+    def auc(model: PipelineModel, rows: DataFrame) -> float | None:
+        return roc_auc(FO.score(model, rows, [S.LABEL]), S.LABEL, "probability").first()[0]
+
+    means = {}
+    for depth in sorted(depths):
+        found = [auc(fit(train.where(F.col("fold") != k), depth)[0], train.where(F.col("fold") == k))
+                 for k in range(folds)]
+        known = [a for a in found if a is not None]  # a fold may hold one class only
+        means[depth] = sum(known) / len(known) if known else 0.0
+    chosen = max(sorted(depths), key=means.get)
+    model, medians = fit(train, chosen)
+    test_auc = auc(model, split.where("is_test"))
+    split.unpersist()
+    runs = {depth: (uuid.uuid4().hex, dt.datetime.now()) for depth in sorted(depths, key=lambda d: d == chosen)}
+    path = save_model(store, model, features, vocabulary, medians, *runs[chosen])
+    rows = [(EXPERIMENT, *runs[d], MODEL_NAME, path if d == chosen else None, "CV_ROC_AUC", means[d]) for d in runs]
+    rows.append((EXPERIMENT, *runs[chosen], MODEL_NAME, path, "ROC_AUC", test_auc))
+    store.ensure("run_metrics", spark.createDataFrame([], RUN_METRICS_SCHEMA).schema)
+    store.append("run_metrics", spark.createDataFrame(rows, RUN_METRICS_SCHEMA))
+    return spark.createDataFrame([(d, means[d], d == chosen, test_auc if d == chosen else None) for d in sorted(depths)],
+                                 "max_depth int, mean_auc double, chosen boolean, test_auc double")
+
+
 def newest_run(store: TableStore) -> dict:
     """The run with the latest run time in ``run_metrics`` and its registry entry."""
     runs = store.read("run_metrics")

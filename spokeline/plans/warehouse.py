@@ -213,6 +213,19 @@ def _select(sheet: DataFrame, deliveries: list[dt.datetime]) -> DataFrame:
     return chosen
 
 
+def _insert_new(store: TableStore, table: str, batch: DataFrame, key: str) -> None:
+    """Append the rows of ``batch`` whose key is not stored yet; a first load takes all."""
+    target = store.read(table)
+    if target.isEmpty():
+        store.append(table, batch)
+        return
+    batch = batch.persist()
+    try:
+        store.append(table, new_rows(target, batch, [key], broadcast_limit_bytes=BROADCAST_LIMIT_BYTES))
+    finally:
+        batch.unpersist()
+
+
 def load_transactions(store: TableStore, sheet: DataFrame, max_deliveries: int | None = None,
                       deliveries: list[dt.datetime] | None = None) -> list[dt.datetime]:
     """Insert the new sale lines of every pending delivery into ``dwh_transactions``.
@@ -226,13 +239,7 @@ def load_transactions(store: TableStore, sheet: DataFrame, max_deliveries: int |
         deliveries = pending_deliveries(store, TRANSACTIONS, sheet)
     deliveries = deliveries[:max_deliveries]
     if deliveries:
-        batch = transaction_batch(_select(sheet, deliveries)).persist()
-        try:
-            target = store.read(TRANSACTIONS)
-            store.append(TRANSACTIONS, new_rows(target, batch, ["transaction_id"],
-                                                broadcast_limit_bytes=BROADCAST_LIMIT_BYTES))
-        finally:
-            batch.unpersist()
+        _insert_new(store, TRANSACTIONS, transaction_batch(_select(sheet, deliveries)), "transaction_id")
         _record(store, TRANSACTIONS, deliveries)
     return deliveries
 
@@ -246,14 +253,8 @@ def load_customers(store: TableStore, demographic: DataFrame, addresses: DataFra
         deliveries = pending_deliveries(store, CUSTOMERS, demographic)
     deliveries = deliveries[:max_deliveries]
     if deliveries:
-        batch = customer_batch(_select(demographic, deliveries),
-                               of_deliveries(addresses, deliveries)).persist()
-        try:
-            target = store.read(CUSTOMERS)
-            store.append(CUSTOMERS, new_rows(target, batch, ["customer_id"],
-                                             broadcast_limit_bytes=BROADCAST_LIMIT_BYTES))
-        finally:
-            batch.unpersist()
+        _insert_new(store, CUSTOMERS, customer_batch(_select(demographic, deliveries),
+                                                     of_deliveries(addresses, deliveries)), "customer_id")
         _record(store, CUSTOMERS, deliveries)
     return deliveries
 
@@ -299,9 +300,9 @@ def load_warehouse(store: TableStore, sheet: DataFrame, demographic: DataFrame,
                TRANSACTIONS: pending_deliveries(store, TRANSACTIONS, sheet, sheet_times),
                CUSTOMERS: pending_deliveries(store, CUSTOMERS, demographic)}
     sheet_pending = sorted(set(pending[PRODUCTS]) | set(pending[TRANSACTIONS]))
-    bad = (bad_id_count(_select(sheet, sheet_pending),
+    bad = (bad_id_count(of_deliveries(sheet, sheet_pending),
                         ["transaction_id", "product_id", "customer_id"]) if sheet_pending else 0)
-    bad += (bad_id_count(_select(demographic, pending[CUSTOMERS]), ["customer_id"])
+    bad += (bad_id_count(of_deliveries(demographic, pending[CUSTOMERS]), ["customer_id"])
             if pending[CUSTOMERS] else 0)
     if bad:
         raise ValueError(f"{bad} landed rows carry a non-integer id; nothing was loaded")
