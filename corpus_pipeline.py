@@ -16,8 +16,8 @@ from spokeline.llm.queries import pack_texts
 
 #: Documents with a lower quality score go.
 LEAST_QUALITY = 0.3
-#: Documents whose main language has a smaller share of their words go.
-LEAST_LANGUAGE_SHARE = 0.34
+#: Documents of which known languages explain a smaller share go.
+LEAST_EXPLAINED = 0.1
 
 
 def _with_own_row(docs: DataFrame) -> DataFrame:
@@ -33,10 +33,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those without a main language."""
-    found = language_mixture.identify(_with_own_row(docs), language_mixture.fit(docs))
+    """Drop documents without letters and those that no language of the corpus explains.
+    Documents may mix languages in any proportion. If none has a ``lang`` to learn from,
+    all are kept."""
+    model = language_mixture.fit(docs)
+    if not model.languages:
+        return docs
+    found = language_mixture.identify(_with_own_row(docs), model)
     return found.where((F.col("lang_pred") != language_mixture.UNDETERMINED)
-                       & (F.col("lang_score") >= LEAST_LANGUAGE_SHARE)).select("own.*")
+                       & (F.col("lang_explained") >= LEAST_EXPLAINED)).select("own.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,7 +20,11 @@ EM_STEPS = 8
 #: Most languages that one document is taken to mix.
 MOST_LANGUAGES = 4
 
-FOUND = "struct<languages:map<string,double>, lang_pred:string, lang_score:double>"
+#: Letters that count as explained, and as many as not, before any is read: a few
+#: unusual words say little about a text.
+PRIOR_LETTERS = 10
+
+FOUND = "struct<languages:map<string,double>, lang_pred:string, lang_score:double, lang_explained:double>"
 
 # Letters in lower case; everything else below 128 separates words.
 _FOLD = np.full(256, 0x20, dtype=np.uint8)
@@ -54,8 +58,10 @@ class LanguageModel:
     languages: list[str]
     log_likelihood: np.ndarray
 
-    def infer(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Proportion of each language in each text, by expectation maximisation.
+    def infer(self, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Proportion of each language in each text, by expectation maximisation, and
+        the share of each text's letters in words that a language explains: one that
+        makes the word's trigrams likelier than if all trigrams were equally frequent.
 
         Each word is drawn from one language of the document. The number of
         languages is the one with the highest likelihood after a penalty of half
@@ -63,12 +69,15 @@ class LanguageModel:
         """
         languages = len(self.languages)
         letters = _letters(data)
-        starts, _, words = word_spans(letters, rows)
+        starts, ends, words = word_spans(letters, rows)
         if not len(starts):
-            return np.full((len(rows) - 1, languages), 1 / languages)
+            return np.full((len(rows) - 1, languages), 1 / languages), np.full(len(rows) - 1, 0.5)
         # A trigram counts for the word it starts in.
         grams = np.add.reduceat(self.log_likelihood[_buckets(letters, rows)], starts, axis=0)
         highest = grams.max(axis=1)
+        sizes = ends - starts
+        known = row_sums(sizes * (highest > -np.log(BUCKETS) * sizes), words)
+        explained = (known + PRIOR_LETTERS) / (row_sums(sizes, words) + 2 * PRIOR_LETTERS)
         likely = np.exp(grams - highest[:, None])
         counts = np.diff(words)
         owner = np.repeat(np.arange(len(counts)), counts)
@@ -89,7 +98,7 @@ class LanguageModel:
             best = np.where(better, fit, best)
             chosen = np.where(better[:, None], part, chosen)
         chosen[counts == 0] = 1 / languages
-        return chosen
+        return chosen, explained
 
     @staticmethod
     def _step(likely, owner, words, counts, share):
@@ -139,30 +148,34 @@ def fit(docs: DataFrame, language_column: str = "lang") -> LanguageModel:
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``languages``, a map of the document's languages to their
-    proportions (only those selected), ``lang_pred``, the largest, and ``lang_score``,
-    its proportion.
+    proportions (only those selected), ``lang_pred``, the largest, ``lang_score``, its
+    proportion, and ``lang_explained``, the share of the text that any language explains,
+    near a half for very short texts.
 
     A null text, or one without any letter, has an empty map, language ``und`` and
-    score 0, as has every text when no language was learned. Existing columns with
+    scores 0, as has every text when no language was learned. Existing columns with
     these names are replaced.
     """
     prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_likelihood))
     kind = pa.struct({"languages": pa.map_(pa.string(), pa.float64()), "lang_pred": pa.string(),
-                      "lang_score": pa.float64()})
+                      "lang_score": pa.float64(), "lang_explained": pa.float64()})
 
     def rows_of(own: LanguageModel, texts: pa.Array) -> list[dict]:
         data, rows = utf8_view(texts)
         ascii_letters = row_sums((_FOLD[data] != 0x20) & (data < 128), rows) > 0
         found = []
-        for i, share in enumerate(own.infer(data, rows) if own.languages else [None] * len(texts)):
+        shares, explained = own.infer(data, rows) if own.languages else ([None] * len(texts), None)
+        for i, share in enumerate(shares):
             if share is None or not (ascii_letters[i] or _has_letter(data[rows[i]:rows[i + 1]].tobytes())):
-                found.append({"languages": [], "lang_pred": UNDETERMINED, "lang_score": 0.0})
+                found.append({"languages": [], "lang_pred": UNDETERMINED, "lang_score": 0.0,
+                              "lang_explained": 0.0})
                 continue
             top = int(share.argmax())
             found.append({"languages": [(own.languages[k], float(share[k]))
                                         for k in np.flatnonzero(share > 1e-6)],
-                          "lang_pred": own.languages[top], "lang_score": float(share[top])})
+                          "lang_pred": own.languages[top], "lang_score": float(share[top]),
+                          "lang_explained": float(explained[i])})
         return found
 
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -172,5 +185,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.array([row for part in parts for row in rows_of(own, part.column("text"))], kind)
 
     named = docs.withColumn("lang_found", F.arrow_udf(run, FOUND)("text"))
-    return (named.withColumns({c: F.col(f"lang_found.{c}") for c in ("languages", "lang_pred", "lang_score")})
+    return (named.withColumns({c: F.col(f"lang_found.{c}") for c in (
+        "languages", "lang_pred", "lang_score", "lang_explained")})
             .drop("lang_found"))

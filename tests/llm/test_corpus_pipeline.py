@@ -38,3 +38,26 @@ def test_stages_accept_an_empty_table(spark, data_dir):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, data_dir).count() == 0
+
+
+# Invented sentences, one for each language.
+SENTENCES = {
+    "en": "the chain of this bike runs over the wheel with oil from the shop ",
+    "de": "die kette des rades läuft über jenes zahnrad mit öl aus der werkstatt ",
+    "es": "la cadena de esta bicicleta pasa por el piñón con aceite del taller ",
+    "fr": "les chaînes du vélo passent sur une roue avec quelques gouttes d'huile ",
+}
+
+
+def test_documents_in_equal_parts_of_languages_stay(spark):
+    rows = [(i, text * 5, lang, "s", 0) for i, (lang, text) in enumerate(SENTENCES.items())]
+    mixed = ["".join(text * 3 for text in [*SENTENCES.values()][:n]) for n in (3, 4)]
+    # The last three are made up: nothing but rare letters, one such word, and no letter.
+    rows += [(10 + i, text, None, "s", 0) for i, text in enumerate([*mixed, "qxzj wvkq jjxq " * 20, "qxzj", "4 2"])]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 10, 11, 13]
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(i, text, None, "s", 0) for i, text in enumerate(SENTENCES.values())], SCHEMA)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == len(SENTENCES)

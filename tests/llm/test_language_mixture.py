@@ -47,8 +47,9 @@ def test_result_does_not_depend_on_neighbouring_rows(model):
     import pyarrow as pa
     texts = [ENGLISH, "  " + GERMAN, "", "the", "und der"]
     together = model.infer(*utf8_view(pa.array(texts)))
-    alone = np.concatenate([model.infer(*utf8_view(pa.array([t]))) for t in texts])
-    assert np.allclose(together, alone)
+    alone = [model.infer(*utf8_view(pa.array([t]))) for t in texts]
+    for found, parts in zip(together, zip(*alone)):
+        assert np.allclose(found, np.concatenate(parts))
 
 
 def test_held_out_accuracy(spark, small_tables):
