@@ -45,12 +45,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates. Of rows
-    that repeat this id one is kept."""
-    groups = simhash_tiles.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.join(kept, "doc_id", "left_semi")
-    return first.dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one row of each group of near-duplicates: that with the smallest id, the first
+    of those that repeat it. Rows without an id count as the last of their group. Rows
+    that share an id but not their text are different documents."""
+    # A number for each row has to be written down, as a second reading may count differently.
+    rows = stored(_with_own_row(docs).withColumn("row", F.monotonically_increasing_id()), "numbered_rows")
+    key = F.struct(F.col("own.doc_id").isNull().alias("unnamed"), "own.doc_id", "row")
+    groups = simhash_tiles.near_duplicates(rows.withColumn("key", key), "key")
+    kept = groups.where("key.row = component_id.row").select("key.row")
+    return rows.join(kept, "row", "left_semi").select("own.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

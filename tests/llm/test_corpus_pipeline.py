@@ -61,3 +61,12 @@ def test_documents_in_equal_parts_of_languages_stay(spark):
 def test_documents_stay_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(i, text, None, "s", 0) for i, text in enumerate(SENTENCES.values())], SCHEMA)
     assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == len(SENTENCES)
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_stay(spark):
+    draw = random.Random(8)
+    a, b, c, d = (" ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(60)) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (3, d), (None, c)]
+    docs = spark.createDataFrame([(i, text, "en", "s", 0) for i, text in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (0, b), (7, c), (3, d)])
