@@ -17,8 +17,6 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 16
 SMOOTHING = 0.5
 EM_STEPS = 8
-#: Most languages that one document is taken to mix.
-MOST_LANGUAGES = 4
 
 #: Letters that count as explained, and as many as not, before any is read: a few
 #: unusual words say little about a text.
@@ -87,7 +85,7 @@ class LanguageModel:
         order = np.argsort(-share, axis=1, kind="stable")
         best = np.full(len(counts), -np.inf)
         chosen = share
-        for size in range(1, min(languages, MOST_LANGUAGES) + 1):
+        for size in range(1, languages + 1):
             part = np.zeros_like(share)
             np.put_along_axis(part, order[:, :size], np.take_along_axis(share, order[:, :size], 1), 1)
             part += 1e-9

@@ -57,3 +57,14 @@ def test_held_out_accuracy(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "lang")
     rows = document_languages(spark, small_tables).join(docs, "doc_id").where("held_out").collect()
     assert sum(r.lang_pred == r.lang for r in rows) >= 0.95 * len(rows) > 20
+
+
+def test_a_document_may_mix_all_languages(spark):
+    # Six made-up languages without a common word.
+    draw = np.random.default_rng(4)
+    words = [["".join(draw.choice(list(letters), 5)) for _ in range(12)]
+             for letters in ("abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx")]
+    texts = [" ".join(draw.choice(own, 60)) for own in words]
+    model = fit(spark.createDataFrame([(i, t, f"l{i}", 0) for i, t in enumerate(texts)], SCHEMA))
+    found = identify(spark.createDataFrame([(9, " ".join(texts), None, 0)], SCHEMA), model).first()
+    assert found.languages == pytest.approx({f"l{i}": 1 / 6 for i in range(6)}, abs=0.02)
