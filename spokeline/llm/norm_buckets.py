@@ -60,7 +60,8 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 def search_bucket(queries: np.ndarray, query_ids: np.ndarray, needed: np.ndarray, bucket: np.ndarray,
                   ids: np.ndarray, lengths: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query that a bucket may serve, its place and the ids and scores of up to
-    ``k`` best vectors that score at least what the query already ``needed``.
+    ``k`` best vectors that score at least what the query already ``needed``, or less by
+    no more than rounding: the same product may differ in its last digits elsewhere.
 
     ``lengths`` falls. What a query needs, divided by its length and the bucket's
     greatest, is the cosine it needs here. Above one, the bucket is skipped. If it is
@@ -72,16 +73,17 @@ def search_bucket(queries: np.ndarray, query_ids: np.ndarray, needed: np.ndarray
     cosines = np.full(len(queries), -1.0)
     np.divide(needed, bounds, out=cosines, where=(bounds > 0) & np.isfinite(needed))
     cosines[(bounds == 0) & (needed > 0)] = np.inf
+    enough = needed - SLACK * bounds
     open_ones = np.flatnonzero(cosines <= 1 + SLACK)
     by_length = open_ones[cosines[open_ones] < COORDINATE_COSINE]
     # Enough of the bucket's longest vectors for each of these queries.
     reach = np.full(len(queries), len(lengths))
     positive = by_length[(cosines[by_length] > 0)]
-    least = needed[positive] / sizes[positive] * (1 - SLACK)
+    least = enough[positive] / sizes[positive]
     reach[positive] = np.searchsorted(-lengths, -least, side="right")
     products = queries[by_length] @ bucket[:max(reach[by_length], default=0)].T
     for row, query in enumerate(by_length):
-        places = np.flatnonzero((products[row] >= needed[query])
+        places = np.flatnonzero((products[row] >= enough[query])
                                 & (ids[:products.shape[1]] != query_ids[query]))
         chosen = places[_best(products[row][places], ids[places], k)]
         yield query, ids[chosen], products[row][chosen]
@@ -93,7 +95,7 @@ def search_bucket(queries: np.ndarray, query_ids: np.ndarray, needed: np.ndarray
         places = np.flatnonzero((unit[axis] * units[:, axis] + rest >= cosines[query] - SLACK)
                                 & (ids != query_ids[query]))
         scores = bucket[places] @ queries[query]
-        places, scores = places[scores >= needed[query]], scores[scores >= needed[query]]
+        places, scores = places[scores >= enough[query]], scores[scores >= enough[query]]
         chosen = _best(scores, ids[places], k)
         yield query, ids[places[chosen]], scores[chosen]
 

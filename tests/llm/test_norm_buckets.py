@@ -35,3 +35,14 @@ def test_few_and_no_rows(spark):
     table = spark.createDataFrame([(1, [1.0, 2.0], None), (2, [3.0, 0.0], None)], SCHEMA)
     assert [tuple(r) for r in top_k(table, table, 5).orderBy("query_id").collect()] == [(1, 1, 2, 3.0), (2, 1, 1, 3.0)]
     assert top_k(table, table.limit(0), 5).count() == top_k(table.limit(0), table, 5).count() == 0
+
+
+def test_fractional_vectors_find_all_their_matches(spark):
+    draw = np.random.default_rng(1)
+    centre = draw.normal(size=64)
+    rows = [(i, (centre + 0.3 * draw.normal(size=64)).tolist(), None) for i in range(400)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = [tuple(r) for r in top_k(table, table, 20).orderBy("query_id", "rank").collect()]
+    expected = by_definition(rows, rows, 20)
+    assert [r[:3] for r in found] == [r[:3] for r in expected]
+    assert np.allclose([r[3] for r in found], [r[3] for r in expected])
