@@ -142,3 +142,14 @@ def test_transactions_are_scored_once_their_customer_is_stored(spark, sf001):
     handle(sheet, 1)
     scored = store.read("stream_predictions").select("transaction_id")
     assert scored.exceptAll(features.select("transaction_id")).count() == 0 < scored.count() == features.count()
+
+
+def test_crawl_with_a_cap_goes_on_after_an_outage(spark):
+    def fetch(urls):
+        page = F.regexp_extract("url", r"page-(\d+)", 1).cast("int")
+        return shop(100)(urls).withColumn("status", F.when(page.between(11, 20), 503).otherwise(200))
+
+    requests = spark.sql("SELECT 1L request_id, category, 'http://shop' base_url, max_pages, TIMESTAMP_NTZ "
+                         "'2024-01-01 00:00:00' requested_at FROM VALUES ('road', 35), ('city', NULL) t(category, max_pages)")
+    crawled = C.crawl(TableStore(spark, new_workspace(spark, "outage")), requests, fetch)
+    assert dict(crawled.groupBy("category").agg(F.max("page_number")).collect()) == {"road": 35, "city": 20}
