@@ -3,6 +3,7 @@ views of Arrow text columns as numpy arrays."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ from spokeline.session import apply_runtime_conf, new_workspace, shared_root
 # each byte of text, so this bounds a task's memory; a longer text goes alone.
 SLICE_BYTES = 1 << 20
 
+_WHITE_BYTE = re.compile(rb"[\x20\x09-\x0D]")
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
@@ -69,6 +71,16 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def pieces(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
+    """Cut a long text before white space, into pieces of ``size`` bytes or a little more."""
+    start = 0
+    while start < len(text):
+        cut = _WHITE_BYTE.search(text, start + size)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
 def utf8_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows as one array, and each row's start (one more
     entry than rows). A null row is empty."""

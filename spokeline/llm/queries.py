@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm import (byte_bpe, exact_fit_packing, grid_join, language_mixture,
-                           maxent_scoring, norm_buckets, record_chunks, simhash_tiles, subword_quality, url_filter)
+from spokeline.llm import (byte_bpe, exact_fit_packing, filter_audit, grid_join, language_mixture,
+                           maxent_scoring, norm_buckets, record_chunks, simhash_tiles, source_divergence,
+                           subword_quality, toxicity, url_filter)
 from spokeline.llm.common import fold
 
 URL_RULES = (
@@ -113,3 +114,22 @@ def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return maxent_scoring.score(docs, model, counts).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove in each language, in each of their 120 orders."""
+    return filter_audit.audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a lexicon learned from four fifths of those labelled."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 5) == 0)
+    labels = _table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
+    return toxicity.score(docs, toxicity.fit(docs, labels)).select(
+        "doc_id", "held_out", F.col("toxicity_score").alias("score"),
+        (F.col("toxicity_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ from one another, and each one's favoured terms."""
+    return source_divergence.audit(_table(spark, data_dir, "documents"))
