@@ -39,30 +39,33 @@ MATRIX_CELLS = 1 << 20
 
 # ASCII letters in lower case, white space for the rest of ASCII, other bytes as they are.
 _FOLDED = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(256))
-_RUN = "shard int, lang string, source string, terms binary, counts binary"
+_RUNS = "shard int, runs array<struct<lang: string, source: string, terms: binary, counts: binary>>"
 
 
-def _spilled(lang: str, source: str | None, counts: Counter, shards: int) -> Iterator[dict]:
+def _add_runs(block: list[list[dict]], lang: str, source: str | None, counts: Counter) -> None:
     """One run for each shard; a source without terms still gets one, to be known."""
-    terms = [[] for _ in range(shards)]
+    terms = [[] for _ in block]
     for term in sorted(counts):
-        terms[zlib.crc32(term) % shards].append(term)
-    for shard, own in enumerate(terms):
-        if own or not shard:
-            yield {"shard": shard, "lang": lang, "source": source, "terms": b" ".join(own),
-                   "counts": np.fromiter(map(counts.__getitem__, own), np.int64, len(own)).tobytes()}
+        terms[zlib.crc32(term) % len(block)].append(term)
+    for runs, own in zip(block, terms):
+        if own or runs is block[0]:
+            runs.append({"lang": lang, "source": source, "terms": b" ".join(own),
+                         "counts": np.fromiter(map(counts.__getitem__, own), np.int64, len(own)).tobytes()})
 
 
 def _index_blocks(batches: Iterator[pa.RecordBatch], shards: int, block_counts: int) -> Iterator[pa.RecordBatch]:
     occurrences, documents = defaultdict(Counter), defaultdict(Counter)
-    schema = pa.schema([("shard", pa.int32()), ("lang", pa.string()), ("source", pa.string()),
-                        ("terms", pa.binary()), ("counts", pa.binary())])
+    run = pa.struct([("lang", pa.string()), ("source", pa.string()), ("terms", pa.binary()), ("counts", pa.binary())])
 
     def spill() -> Iterator[pa.RecordBatch]:
+        block = [[] for _ in range(shards)]
         for (lang, source), counts in occurrences.items():
-            yield pa.RecordBatch.from_pylist(list(_spilled(lang, source, counts, shards)), schema)
+            _add_runs(block, lang, source, counts)
         for lang, counts in documents.items():
-            yield pa.RecordBatch.from_pylist(list(_spilled(lang, None, counts, shards)), schema)
+            _add_runs(block, lang, None, counts)
+        for shard, runs in enumerate(block):
+            if runs:
+                yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "runs": pa.array([runs], pa.list_(run))})
         occurrences.clear()
         documents.clear()
 
@@ -85,25 +88,33 @@ def _run(row: dict) -> Iterator[tuple[bytes, int]]:
 
 
 def _merge_runs(batches: Iterator[pa.RecordBatch], least_documents: int) -> Iterator[pa.RecordBatch]:
-    """Rows ordered by shard and language to one row for each kept term, with its sources and
-    their counts. An empty term, once for each language, names all sources."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for (shard, lang), runs in groupby(rows, itemgetter("shard", "lang")):
-        runs = list(runs)
-        in_order = merge(*[_run(r) for r in runs if r["source"] is None])
-        kept = {term: Counter() for term, same in groupby(in_order, itemgetter(0))
-                if sum(n for _, n in same) >= least_documents}
-        if not shard:
-            kept[b""] = Counter({r["source"]: 0 for r in runs if r["source"] is not None})
-        for r in runs:
-            if r["source"] is not None:
-                for term, n in _run(r):
-                    if term in kept:
-                        kept[term][r["source"]] += n
-        yield pa.record_batch({
-            "lang": pa.array([lang] * len(kept), pa.string()), "term": pa.array([t.decode() for t in kept], pa.string()),
-            "sources": pa.array([list(c) for c in kept.values()], pa.list_(pa.string())),
-            "counts": pa.array([list(c.values()) for c in kept.values()], pa.list_(pa.int64()))})
+    """Blocks ordered by shard to one row for each kept term, with its sources and their
+    counts. An empty term, once for each language, names all sources."""
+    blocks = (block for batch in batches for block in batch.to_pylist())
+    for shard, same in groupby(blocks, itemgetter("shard")):
+        languages = defaultdict(list)
+        for block in same:
+            for run in block["runs"]:
+                languages[run["lang"]].append(run)
+        for lang, runs in languages.items():
+            yield _merge_language(lang, runs, least_documents, not shard)
+
+
+def _merge_language(lang: str, runs: list[dict], least_documents: int, name_sources: bool) -> pa.RecordBatch:
+    in_order = merge(*[_run(r) for r in runs if r["source"] is None])
+    kept = {term: Counter() for term, same in groupby(in_order, itemgetter(0))
+            if sum(n for _, n in same) >= least_documents}
+    if name_sources:
+        kept[b""] = Counter({r["source"]: 0 for r in runs if r["source"] is not None})
+    for r in runs:
+        if r["source"] is not None:
+            for term, n in _run(r):
+                if term in kept:
+                    kept[term][r["source"]] += n
+    return pa.record_batch({
+        "lang": pa.array([lang] * len(kept), pa.string()), "term": pa.array([t.decode() for t in kept], pa.string()),
+        "sources": pa.array([list(c) for c in kept.values()], pa.list_(pa.string())),
+        "counts": pa.array([list(c.values()) for c in kept.values()], pa.list_(pa.int64()))})
 
 
 def term_frequencies(docs: DataFrame, least_documents: int = 10, block_counts: int = BLOCK_COUNTS) -> DataFrame:
@@ -112,14 +123,14 @@ def term_frequencies(docs: DataFrame, least_documents: int = 10, block_counts: i
     sources of its language.
 
     There are as many shards as the session has shuffle partitions; each is merged by a
-    task that holds its runs of one language.
+    task that holds its runs.
     """
     spark = docs.sparkSession
     prepare(spark)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    runs = texts.mapInArrow(lambda batches: _index_blocks(batches, shards, block_counts), _RUN)
-    return runs.repartition(shards, "shard").sortWithinPartitions("shard", "lang").mapInArrow(
+    runs = texts.mapInArrow(lambda batches: _index_blocks(batches, shards, block_counts), _RUNS)
+    return runs.repartitionById(shards, "shard").sortWithinPartitions("shard").mapInArrow(
         lambda batches: _merge_runs(batches, least_documents),
         "lang string, term string, sources array<string>, counts array<long>")
 
