@@ -32,6 +32,7 @@ from spokeline.plans import reports as R
 from spokeline.plans import sales as SA
 from spokeline.plans import training as T
 from spokeline.plans import warehouse as W
+from spokeline.plans import withdrawal as WD
 from spokeline.session import apply_runtime_conf, new_workspace
 from spokeline.sources.landed import read_landed
 from spokeline.sources.tables import TableStore
@@ -598,3 +599,12 @@ def customer_history_job(spark, data_dir):
 
 def customer_value_scores_job(spark, data_dir, as_of: dt.date = AS_OF):
     return SA.customer_value_scores(*_stored_warehouse(spark, data_dir, "value-scores"), as_of)
+
+
+def withdraw_delivery_job(spark, data_dir, delivery: dt.datetime | None = None):
+    """Load all deliveries, then withdraw one: by default the last but one, or the only one."""
+    store = _start(spark, "withdraw")
+    sheets = _sheets(spark, data_dir)
+    W.load_warehouse(store, *sheets)
+    delivery = delivery or W.delivery_times(sheets[0])[-2:][0]
+    return WD.withdraw_delivery(store, *sheets, delivery)
