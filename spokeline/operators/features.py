@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spokeline.operators.ranks import values_at_ranks
 from spokeline.session import shared_root
 
 
@@ -76,20 +77,10 @@ def lower_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact lower median of each column: the value at rank ceil(m/2) of its m
     non-NULL values sorted ascending (None when a column is all NULL).
 
-    Counts per distinct value are built with a partial aggregation and a running
-    total over the distinct values; no column is sorted or gathered whole.
+    All columns are found together, and none is sorted or gathered whole.
     """
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-        for c in columns])).alias("kv")).select("kv.*").where(F.col("value").isNotNull())
-    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("feature").orderBy("value")
-    ranked = (counts.withColumn("cum", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("m", F.sum("n").over(Window.partitionBy("feature"))))
-    picked = (ranked.where(F.col("cum") >= F.ceil(F.col("m") / 2))
-              .groupBy("feature").agg(F.min("value").alias("median")))
-    found = {r["feature"]: r["median"] for r in picked.collect()}
-    return {c: found.get(c) for c in columns}
+    found = values_at_ranks(df, columns, lambda n: [-(-n // 2)])
+    return {c: values[0] if values else None for c, values in found.items()}
 
 
 def approx_medians(df: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:

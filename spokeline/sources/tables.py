@@ -12,6 +12,10 @@ Spark's output committer writes ``_SUCCESS`` only when the whole job has
 committed, so a folder without it is a failed or interrupted write and is
 ignored. A reader takes the last committed snapshot plus the committed appends
 after it. Older commits stay on disk until removed by the owner of the data.
+
+A table can be partitioned by columns. Its commit folders are then partitions themselves
+(``commit=c00000001-append/state=new/part-*.parquet``), so Spark reads only the folders that a
+filter on those columns needs, of all commits at once.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_COMMIT = re.compile(r"^c(\d{8})-(snapshot|append)$")
+_COMMIT = re.compile(r"^(?:commit=)?c(\d{8})-(snapshot|append)$")
 
 
 class TableStore:
@@ -65,32 +69,46 @@ class TableStore:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         parts = self.commits(name)
+        if not parts and schema is None:
+            raise FileNotFoundError(f"table {name} does not exist under {self.root}")
+        return self.read_commits(name, parts, schema)
+
+    def read_commits(self, name: str, parts: list[tuple[int, str, str]], schema: StructType | None = None) -> DataFrame:
+        """The rows of some of the table's commits; none without ``parts``. A partitioned
+        table needs its ``schema``."""
         if not parts:
-            if schema is None:
-                raise FileNotFoundError(f"table {name} does not exist under {self.root}")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
+            return self.spark.createDataFrame([], schema or self.read(name).schema)
         if schema is None:
             schema = self.spark.read.parquet(parts[0][2]).schema
-        return reader.schema(schema).parquet(*[p[2] for p in parts])
+        reader, folders = self.spark.read.schema(schema), [p[2] for p in parts]
+        if "/commit=" in folders[0]:
+            return reader.option("basePath", self.path(name)).parquet(*folders).select(*schema.fieldNames())
+        return reader.parquet(*folders)
 
     def _next_folder(self, name: str, kind: str) -> str:
         seq = max((c[0] for c in self._listing(name)), default=0) + 1
         return f"{self.path(name)}/c{seq:08d}-{kind}"
 
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the whole new content of the table."""
-        folder = self._next_folder(name, "snapshot")
-        df.write.mode("errorifexists").parquet(folder)
+    def _write(self, name: str, df: DataFrame, kind: str, partition_by: tuple[str, ...]) -> str:
+        folder = self._next_folder(name, kind)
+        if partition_by:
+            table, commit = folder.rsplit("/", 1)
+            folder = f"{table}/commit={commit}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
         return folder
 
-    def append(self, name: str, df: DataFrame) -> str:
-        """Add the rows of ``df``; the table must exist (see :meth:`ensure`)."""
-        if not self.exists(name):
+    def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+        """Write ``df`` as the whole new content of the table."""
+        return self._write(name, df, "snapshot", partition_by)
+
+    def append(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+        """Add the rows of ``df``. The table must exist (see :meth:`ensure`); a partitioned one
+        starts with its first rows."""
+        if self.exists(name):
+            return self._write(name, df, "append", partition_by)
+        if not partition_by:
             raise FileNotFoundError(f"append to missing table {name}; ensure it first")
-        folder = self._next_folder(name, "append")
-        df.write.mode("errorifexists").parquet(folder)
-        return folder
+        return self.replace(name, df, partition_by)
 
     def ensure(self, name: str, schema: StructType) -> bool:
         """Create the table empty with ``schema`` unless it exists; True if created."""

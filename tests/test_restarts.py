@@ -136,11 +136,11 @@ def test_transactions_are_scored_once_their_customer_is_stored(spark, sf001):
     W.ensure_tables(store)
     handle = SD.transactions_handler(store, SD.scoring_step(store, model, as_of))
     handle(sheet, 0)
-    assert store.read("stream_predictions").count() == 0
+    assert SD.stream_predictions(store).count() == 0
     W.load_customers(store, people, addresses)
     handle(sheet, 0)
     handle(sheet, 1)
-    scored = store.read("stream_predictions").select("transaction_id")
+    scored = SD.stream_predictions(store).select("transaction_id")
     assert scored.exceptAll(features.select("transaction_id")).count() == 0 < scored.count() == features.count()
 
 
