@@ -499,7 +499,7 @@ def score_saved_model_job(spark, data_dir):
     T.train_and_evaluate(store, features)
     T.train_and_evaluate(store, features)
     run, model = T.load_newest_model(store)
-    scored = FO.score(model, features, ["transaction_id"])
+    scored = FO.score(model, T.checked_input(features, run), ["transaction_id"])
     return scored.select("transaction_id", F.lit(run["run_id"]).alias("run_id"),
                          F.col("prediction").alias("online_order"))
 
@@ -512,8 +512,8 @@ def score_latest_batch_job(spark, data_dir):
     latest = sheet.agg(F.max("extracted_at")).collect()[0][0]
     txn = W.stored_transactions(sheet)
     recent = txn.where(F.col("create_dt") == zoneless(latest)).select("transaction_id")
-    _, model = T.load_newest_model(store)
-    scored = FO.score(model, features.join(recent, "transaction_id", "left_semi"),
+    run, model = T.load_newest_model(store)
+    scored = FO.score(model, T.checked_input(features, run).join(recent, "transaction_id", "left_semi"),
                       ["transaction_id"])
     return scored.select("transaction_id", F.col("prediction").alias("online_order"))
 

@@ -15,6 +15,7 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokeline import schemas as S
 from spokeline.operators import features as FE
@@ -153,6 +154,18 @@ def load_newest_model(store: TableStore) -> tuple[dict, PipelineModel]:
     return run, PipelineModel.load(run["model_path"])
 
 
+def checked_input(features: DataFrame, run: dict) -> DataFrame:
+    """``features``, once they have every column that the run's model was saved with, in its
+    type. Further columns are allowed."""
+    own = {f.name: f.dataType for f in features.schema.fields}
+    wrong = [f"{f.name} is missing" if f.name not in own else
+             f"{f.name} is {own[f.name].simpleString()}, not {f.dataType.simpleString()}"
+             for f in StructType.fromJson(json.loads(run["input_schema"])).fields if own.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"rows don't fit the model saved by run {run['run_id']}: {'; '.join(wrong)}")
+    return features
+
+
 def predictions_table(model: PipelineModel, features: DataFrame,
                       vocabulary: dict[str, list[str]]) -> DataFrame:
     """Every feature unchanged (category columns as indicator maps of the saved
@@ -166,5 +179,5 @@ def batch_score(store: TableStore, features: DataFrame) -> DataFrame:
     """Score every feature row with the newest saved model and replace
     ``ml_data_predicted``; returns the stored table."""
     run, model = load_newest_model(store)
-    store.replace("ml_data_predicted", predictions_table(model, features, run["vocabulary"]))
+    store.replace("ml_data_predicted", predictions_table(model, checked_input(features, run), run["vocabulary"]))
     return store.read("ml_data_predicted")

@@ -1,5 +1,6 @@
 """Laws of the saved order-channel model."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokeline import jobs
@@ -29,3 +30,9 @@ def test_reloaded_model_scores_identically_and_encodes_unseen_values(spark, sf00
     table = T.predictions_table(model, unseen, info["vocabulary"]).collect()
     assert all(set(r["wealth_segment"].values()) == {0} for r in table)
     assert all(r["online_order"] in (0, 1) for r in table)
+    # rows that don't fit the saved input schema fail by column name
+    assert T.checked_input(features.withColumn("more", F.lit(1)), info).columns[-1] == "more"
+    wrong = features.drop("owns_car").withColumn("age", F.col("age").cast("string"))
+    with pytest.raises(ValueError, match="age is string, not int; owns_car is missing"):
+        T.batch_score(store, wrong)
+    assert T.batch_score(store, features).count() == len(first)
