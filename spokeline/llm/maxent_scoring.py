@@ -97,18 +97,30 @@ class Model:
         return np.where(self.held[at] == words, self.held_counts[at], 0)
 
 
+def _windows(values: np.ndarray) -> np.ndarray:
+    """Sums of every ``SKIP_WORDS`` rows in a row, a power of two."""
+    width = 1
+    while width < SKIP_WORDS:
+        values = values[width:] + values[:-width]
+        width *= 2
+    return values
+
+
 class _Contexts:
     """Features of every token of some texts, and the probabilities they give."""
 
     def __init__(self, model: Model, tokens: Tokens) -> None:
         self.model, self.classes = model, model.classes(tokens)
         place = np.arange(len(tokens.words))
-        self.first = np.repeat(tokens.rows[:-1], np.diff(tokens.rows))
-        self.after = np.repeat(tokens.rows[1:], np.diff(tokens.rows))
+        first = np.repeat(tokens.rows[:-1], np.diff(tokens.rows))
+        # The same tokens with room before each text, so that no window reaches into another one.
+        self.spaced = place + SKIP_WORDS * np.repeat(np.arange(1, len(tokens.rows)), np.diff(tokens.rows))
+        self.spaced_classes = np.full(len(place) + SKIP_WORDS * len(tokens.rows), CLASSES)
+        self.spaced_classes[self.spaced] = self.classes
         one, two = (np.zeros(len(place), dtype=np.uint64) for _ in range(2))
         one[1:], two[2:] = tokens.words[:-1], tokens.words[:-2]
-        one[place < self.first + 1] = 0
-        two[place < self.first + 2] = 0
+        one[place < first + 1] = 0
+        two[place < first + 2] = 0
         shift = np.uint64(64 - GRAM_ROWS.bit_length() + 1)
         multiplier = np.uint64(0x9E3779B97F4A7C15)
         self.grams = ((one * multiplier >> shift).astype(np.int64),
@@ -121,19 +133,26 @@ class _Contexts:
 
     def probabilities(self, low: int, high: int) -> np.ndarray:
         """Probability of each class at the tokens from ``low`` to ``high``."""
-        model, start = self.model, max(0, low - SKIP_WORDS)
-        running = np.zeros((high - start + 1, CLASSES), dtype=np.float32)
-        np.cumsum(model.skip[self.classes[start:high]], axis=0, out=running[1:])
-        place = np.arange(low, high)
-        found = running[place - start] - running[np.maximum(place - SKIP_WORDS, self.first[low:high]).clip(start) - start]
+        model, spaced = self.model, self.spaced[low:high] - SKIP_WORDS
+        weights = np.append(model.skip, np.zeros((1, CLASSES), np.float32), axis=0)
+        felt = _windows(weights.take(self.spaced_classes[spaced[0]:spaced[-1] + SKIP_WORDS], axis=0))
+        found = felt.take(spaced - spaced[0], axis=0)
         found += model.bias
         for grams in self.grams:
-            found += model.gram[grams[low:high]]
-        found -= found.max(axis=1, keepdims=True)
+            found += model.gram.take(grams[low:high], axis=0)
+        np.clip(found, -80, 80, out=found)
         np.exp(found, out=found)
-        found /= found.sum(axis=1, keepdims=True)
+        found /= found @ np.ones((CLASSES, 1), np.float32)
         return found
 
+    def skipped(self, low: int, high: int, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Classes of the tokens that these tokens look back at, and the errors each had a part in."""
+        start = max(0, low - SKIP_WORDS)
+        spaced = self.spaced[start:high] - self.spaced[start]
+        ahead = np.zeros((spaced[-1] + SKIP_WORDS + 1, CLASSES), np.float32)
+        ahead[spaced[low - start:]] = errors
+        return self.classes[start:high], _windows(ahead).take(spaced + 1, axis=0)
+
     def log_probabilities(self) -> np.ndarray:
         """Log10 probability of each token's class."""
         return np.concatenate([np.log10(np.maximum(1e-30, self.probabilities(a, b)[
@@ -141,10 +160,10 @@ class _Contexts:
 
 
 def _row_totals(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
+    order = np.argsort(keys.astype(np.uint16), kind="stable")  # there are fewer rows of weights
+    keys = keys.take(order)
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[starts], np.add.reduceat(values[order], starts, axis=0)
+    return keys[starts], np.add.reduceat(values.take(order, axis=0), starts, axis=0)
 
 
 class _Trainer:
@@ -165,16 +184,10 @@ class _Trainer:
         for low, high in contexts.steps():
             errors = contexts.probabilities(low, high)
             errors[np.arange(high - low), contexts.classes[low:high]] -= 1
-            self._move("bias", slice(None), errors.sum(axis=0))
+            self._move("bias", slice(None), np.ones(high - low, np.float32) @ errors)
             for grams in contexts.grams:
                 self._move("gram", *_row_totals(grams[low:high], errors))
-            start = max(0, low - SKIP_WORDS)
-            running = np.zeros((high - low + 1, CLASSES), dtype=np.float32)
-            np.cumsum(errors, axis=0, out=running[1:])
-            place = np.arange(start, high)
-            last = np.minimum(place + SKIP_WORDS + 1, contexts.after[start:high]).clip(low, high)
-            felt = running[last - low] - running[(place + 1).clip(low, high) - low]
-            self._move("skip", *_row_totals(contexts.classes[start:high], felt))
+            self._move("skip", *_row_totals(*contexts.skipped(low, high, errors)))
 
 
 def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:

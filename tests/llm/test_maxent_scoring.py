@@ -79,3 +79,24 @@ def test_empty_tables(spark, fitted):
     assert M.score(empty, *fitted).count() == 0
     found = scored(spark, M.fit(empty), [(1, "word", None), (2, None, None)])
     assert all(math.isfinite(r.score) and r.n_known == 0 for r in found.values())
+
+
+def test_score_follows_its_definition(spark, fitted, texts):
+    """Token by token: weights of the classes up to eight words before, of the word before
+    and of the two words before, then a softmax and the word's share of its class."""
+    model, counts = fitted
+    times = {np.uint64(r.word & (1 << 64) - 1): r.n for r in counts.collect()}
+    chosen = [texts[0], None, "unseen the GEAR", texts[121], made(5, 20), " x"]
+    found = scored(spark, fitted, [(i, t, None) for i, t in enumerate(chosen)])
+    together = M.Tokens.of(pa.array(chosen))
+    contexts = M._Contexts(model, together)
+    for i in range(len(chosen)):
+        total = 0.0
+        for at in range(together.rows[i], together.rows[i + 1]):
+            weights = model.bias.astype(float) + sum(model.gram[g[at]] for g in contexts.grams)
+            for before in range(max(together.rows[i], at - 8), at):
+                weights = weights + model.skip[contexts.classes[before]]
+            own = contexts.classes[at]
+            total += math.log10(math.exp(weights[own]) / np.exp(weights).sum())
+            total += math.log10(times.get(together.words[at], 0) + 0.5) - model.class_mass[own]
+        assert found[i].score == pytest.approx(total, rel=1e-4, abs=1e-3)
