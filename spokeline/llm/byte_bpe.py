@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm.common import prepare, text_slices, utf8_view
+from spokeline.llm.common import beside_own_row, prepare, text_slices, utf8_view
 
 # Character classes. A letter that completes a contraction such as 's or 'll is told
 # apart only after an apostrophe; a white space character by what comes after it.
@@ -292,8 +292,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text")
             yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(offsets, pa.binary())],
                                              ["token_ids", "token_offsets"])
 
-    found = docs.withColumn("encoded", F.arrow_udf(run, "struct<token_ids:binary, token_offsets:binary>")(text_column))
-    return found.withColumns({c: F.col(f"encoded.{c}") for c in ("token_ids", "token_offsets")}).drop("encoded")
+    encoded = F.arrow_udf(run, "struct<token_ids:binary, token_offsets:binary>")("text").alias("encoded")
+    return beside_own_row(docs, {"text": text_column}, ("token_ids", "token_offsets"),
+                          lambda rows: rows.select("own_row", encoded).select("own_row", "encoded.*"))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -4,7 +4,7 @@ views of Arrow text columns as numpy arrays."""
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def beside_own_row(rows: DataFrame, needed: dict[str, str], added: tuple[str, ...],
+                   work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rows`` with the columns ``added`` that ``work`` finds.
+
+    ``work`` gets only the ``needed`` columns (its name to the name in ``rows``) and the whole row
+    aside as one struct, so no column of ``rows`` can clash with its own. Existing columns with an
+    added name, in any case, are replaced.
+    """
+    aside = F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("own_row")
+    found = work(rows.select(*[F.col(f"`{source}`").alias(name) for name, source in needed.items()], aside))
+    taken = {name.lower() for name in added}
+    return found.select(*[F.col("own_row").getField(c).alias(c) for c in rows.columns if c.lower() not in taken], *added)
+
+
 def fold(key: str, folds: int) -> Column:
     """A row's fold: crc32 of the key as text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string")) % folds

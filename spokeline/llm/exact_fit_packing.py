@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from spokeline.llm.common import prepare, stored, text_slices
+from spokeline.llm.common import beside_own_row, prepare, stored, text_slices
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -159,11 +159,12 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     columns with the names of the results replaced. Sequences have no gaps before or
     between pieces.
     """
-    spark = pieces.sparkSession
-    prepare(spark)
-    added = ("pack_task", "pack_rank", "sequence_id", "offset")
-    pieces = pieces.select(*[c for c in pieces.columns if c not in added])
+    prepare(pieces.sparkSession)
+    return beside_own_row(pieces, {"length": "length"}, ("sequence_id", "offset"), lambda rows: _place(rows, size))
 
+
+def _place(pieces: DataFrame, size: int) -> DataFrame:
+    """Place rows of ``length`` and ``own_row``."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, task = np.zeros(size + 1, dtype=np.int64), TaskContext.get().partitionId()
         for batch in batches:
@@ -204,4 +205,4 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     placed = numbered.join(before, ["length", "pack_task"]).withColumn(
         "slot", F.arrow_udf(place_of, "struct<sequence_id:long, offset:long>")(
             "length", F.col("before") + F.col("pack_rank")))
-    return placed.select(*pieces.columns, "slot.sequence_id", "slot.offset")
+    return placed.select("own_row", "slot.sequence_id", "slot.offset")

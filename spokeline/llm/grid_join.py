@@ -29,13 +29,13 @@ def distinct_vectors(rows: DataFrame, id_column: str, vector_column: str, group_
     """One row per group and different vector: ``node``, its smallest id, and
     ``copies``, the number of rows with it.
 
-    Leaves out rows without a group, and vectors that are null, empty or zero or hold
+    Leaves out rows without an id or a group, and vectors that are null, empty or zero or hold
     a component that is null or not finite.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     return (rows.select(F.col(id_column).cast("long").alias("id"), F.col(group_column).alias("part"),
                         F.col(vector_column).cast("array<double>").alias("vector"))
-            .where(F.col("part").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
+            .where(F.col("id").isNotNull() & F.col("part").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
             # Adding zero turns negative zeros into zeros, which then group together.
             .groupBy("part", F.transform("vector", lambda x: x + F.lit(0.0)).alias("vector"))
             .agg(F.min("id").alias("node"), F.count("*").alias("copies")))
@@ -160,7 +160,7 @@ def near_duplicates(rows: DataFrame, id_column: str = "vec_id", vector_column: s
     """Vectors of the same group linked by a cosine of ``least_cosine`` or more.
 
     Returns for each row its id, ``n_links``, the number of other rows linked to it
-    directly, and ``component_id``, the smallest id that links reach. Rows without a
+    directly, and ``component_id``, the smallest id that links reach. Rows without an id or a
     group, and vectors that are null, empty or zero or hold a component that is null
     or not finite, link with nothing. All vectors need the same number of components.
 
@@ -211,7 +211,7 @@ def near_duplicates(rows: DataFrame, id_column: str = "vec_id", vector_column: s
     known = (vectors.join(counts, "node", "left").join(components, "node", "left")
              .select("part", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
                      F.coalesce("component", "node").alias("component")))
-    own = rows.select(F.col(id_column), F.col(group_column).alias("part"), F.transform(
+    own = rows.select(F.col(id_column), F.when(F.col(id_column).isNotNull(), F.col(group_column)).alias("part"), F.transform(
         F.col(vector_column).cast("array<double>"), lambda x: x + F.lit(0.0)).alias("vector"))
     return own.join(known, ["part", "vector"], "left").select(
         id_column, F.coalesce("links", F.lit(0)).alias("n_links"),

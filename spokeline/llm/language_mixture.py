@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.common import (byte_windows, prepare, row_sums, text_slices, utf8_view,
+from spokeline.llm.common import (beside_own_row, byte_windows, prepare, row_sums, text_slices, utf8_view,
                                   word_spans)
 
 UNDETERMINED = "und"
@@ -182,7 +182,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             parts = text_slices([pa.record_batch({"text": batch})])
             yield pa.array([row for part in parts for row in rows_of(own, part.column("text"))], kind)
 
-    named = docs.withColumn("lang_found", F.arrow_udf(run, FOUND)("text"))
-    return (named.withColumns({c: F.col(f"lang_found.{c}") for c in (
-        "languages", "lang_pred", "lang_score", "lang_explained")})
-            .drop("lang_found"))
+    added = ("languages", "lang_pred", "lang_score", "lang_explained")
+    return beside_own_row(docs, {"text": "text"}, added, lambda rows: rows.select(
+        "own_row", F.arrow_udf(run, FOUND)("text").alias("found")).select("own_row", "found.*"))

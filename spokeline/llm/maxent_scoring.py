@@ -302,7 +302,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text_column: str = "
     one end token. Existing columns with these names are replaced.
     """
     added = ("n_tokens", "n_known", "base_score", "score")
-    kept = [c for c in docs.columns if c != text_column and c not in added]
+    kept = [c for c in docs.columns if c != text_column and c.lower() not in added]
     sent = docs.sparkSession.sparkContext.broadcast(model)
     unseen = float(np.log10(0.5))
 

@@ -107,7 +107,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, id_column: str = "v
     Returns ``query_id``, ``rank`` from 1, the candidate's id and ``score``, ties to the
     smaller id. A query never finds rows with its own id. Vectors that are null or hold
     a component that is null or not finite take no part; all others need the same
-    number of components. With fewer than ``k`` candidates all are returned.
+    number of components. A query id that occurs again counts once, with the smallest of its vectors,
+    as arrays compare. With fewer than ``k`` candidates all are returned.
 
     The bucket of the longest vectors serves every query first, which tells what score
     each needs elsewhere. Then blocks of queries meet all buckets in parallel.
@@ -121,7 +122,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, id_column: str = "v
     # As many partitions as there are full buckets, so that none is much shorter.
     parts = max(1, -(-candidates.count() // BUCKET_ROWS))
     buckets = stored(_blocks(read(candidates).repartitionByRange(parts, *order).sortWithinPartitions(*order)), "buckets")
-    asked = stored(_blocks(read(queries)), "queries")
+    asked = stored(_blocks(read(queries).groupBy("id").agg(F.min("vector").alias("vector"))), "queries")
 
     def unpack(row: dict, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids = np.array(row[f"{prefix}ids"], dtype=np.int64)

@@ -1,8 +1,9 @@
 """WARC archives written and read as a table of chunks.
 
-A record of any size is a run of rows with the record's id and a chunk number. No step
-holds more than one chunk of it, and every chunk carries the digest of the payload up to
-there, so the last one has the whole payload's.
+A record of any size is a run of rows with the record's id and a chunk number. Every chunk
+carries the digest of the payload up to there, so the last one has the whole payload's.
+Reading holds a few chunks at a time, however large a record is. Writing starts from
+whole payloads, each of which has to fit into its task.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from spokeline.session import new_workspace
 CHUNK_BYTES = 1 << 18
 #: Shorter payloads are always written out, as a reference would save little.
 LEAST_SHARED_BYTES = 1000
+# Beyond all ids, which have 64 bits.
+_NAMELESS = 1 << 100
 RESPONSE, REVISIT = "response", "revisit"
 
 CHUNKS = ("record_id long, chunk int, last boolean, data binary, bytes_so_far long, digest_so_far string, "
@@ -34,7 +37,9 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
-def _record_name(number: int) -> str:
+def _record_name(number: int | None) -> str:
+    """A name made of the id; one of its own for a record without an id."""
+    number = _NAMELESS + (uuid.uuid4().int >> 64) if number is None else number
     return f"<urn:uuid:{uuid.UUID(int=number % (1 << 128))}>"
 
 
@@ -50,7 +55,7 @@ def plan_records(pages: DataFrame, id_column: str = "page_id", url_column: str =
 
     Of equal payloads of ``LEAST_SHARED_BYTES`` or more, the row with the largest id is
     the response and the others are revisits that refer to it. All rows that share
-    that largest id are responses.
+    that largest id are responses, and so is a row without an id.
     """
     payload = F.coalesce(F.encode(payload_column, "UTF-8"), F.lit(b""))
     rows = (pages.select(F.col(id_column).cast("long").alias("record_id"), F.col(url_column).alias("url"),
@@ -124,9 +129,11 @@ def _record_header(row: dict) -> bytes:
         "Content-Type": "text/html", "Content-Length": row["payload_bytes"] if response else 0})
 
 
-def _number(name: str) -> int:
-    """The id that ``_record_name`` was made from."""
+def _number(name: str) -> int | None:
+    """The id that ``_record_name`` was given."""
     number = uuid.UUID(name.strip("<>").removeprefix("urn:uuid:")).int
+    if number >> 96 == _NAMELESS >> 96:
+        return None
     return number - (1 << 128) if number >> 127 else number
 
 

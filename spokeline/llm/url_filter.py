@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.common import prepare, row_sums, text_slices, utf8_view
+from spokeline.llm.common import beside_own_row, prepare, row_sums, text_slices, utf8_view
 
 ALLOW, BLOCK = "allow", "block"
 #: Longest context of a character, in characters.
@@ -166,17 +166,13 @@ def judge(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url") -> D
     trained on those that one does. A null or empty URL has difference 0. Existing
     columns with these names are replaced.
     """
-    names = ("host", "path", "rule", "verdict", "difference")
-    kept = [c for c in pages.columns if c not in names]
-    rows = pages.select(*kept).withColumn("judged_url", F.col(url_column))
-    host, path = host_and_path(F.col("judged_url"))
-    ruled = (rows.withColumns({"host": host, "path": path})
-             .withColumn("fitting", longest_rule(F.col("host"), F.col("path"), rules)))
-    known = ruled.where("fitting is not null").select(
-        F.col("judged_url").alias("url"), F.col("fitting.action").alias("action"))
-    model = fit(known)
-    scored = differences(ruled.select(F.struct(*kept).alias("row"), F.col("judged_url").alias("url"),
-                                      "host", "path", "fitting"), model)
-    own = F.when(F.col("difference") >= model.threshold, ALLOW).otherwise(BLOCK)
-    return scored.select("row.*", "host", "path", F.col("fitting.rule").alias("rule"),
-                         F.coalesce("fitting.action", own).alias("verdict"), "difference")
+    def work(rows: DataFrame) -> DataFrame:
+        host, path = host_and_path(F.col("url"))
+        ruled = (rows.withColumns({"host": host, "path": path})
+                 .withColumn("fitting", longest_rule(F.col("host"), F.col("path"), rules)))
+        model = fit(ruled.where("fitting is not null").select("url", F.col("fitting.action").alias("action")))
+        own = F.when(F.col("difference") >= model.threshold, ALLOW).otherwise(BLOCK)
+        return differences(ruled, model).withColumns({
+            "rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.action", own)})
+
+    return beside_own_row(pages, {"url": url_column}, ("host", "path", "rule", "verdict", "difference"), work)
