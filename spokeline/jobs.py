@@ -26,8 +26,10 @@ from spokeline.operators import forest as FO
 from spokeline.operators.keyed import insert_if_absent, stamp_insert, upsert
 from spokeline.operators.relational import (conform, dense_index, first_per_key, landed_once,
                                             rename_columns)
+from spokeline.plans import behaviour as B
 from spokeline.plans import catalogue as C
 from spokeline.plans import features as PF
+from spokeline.plans import monitoring as MO
 from spokeline.plans import reports as R
 from spokeline.plans import sales as SA
 from spokeline.plans import training as T
@@ -608,3 +610,32 @@ def withdraw_delivery_job(spark, data_dir, delivery: dt.datetime | None = None):
     W.load_warehouse(store, *sheets)
     delivery = delivery or W.delivery_times(sheets[0])[-2:][0]
     return WD.withdraw_delivery(store, *sheets, delivery)
+
+
+# --- habits and the watch over the model -------------------------------------------
+
+def also_bought_job(spark, data_dir):
+    return B.also_bought(W.stored_transactions(read_landed(spark, data_dir, "sheet_transactions")))
+
+
+def order_history_features_job(spark, data_dir):
+    store = _start(spark, "order-history")
+    W.load_transactions(store, read_landed(spark, data_dir, "sheet_transactions"))
+    return B.order_history(store.read(W.TRANSACTIONS))
+
+
+def _features_by_delivery(spark, data_dir, store: TableStore) -> DataFrame:
+    """Stored feature rows with the delivery of their transaction."""
+    txn, cust = _stored(spark, data_dir)
+    rows = PF.feature_rows(txn, cust, AS_OF).select(*PF.FEATURE_COLUMNS).join(
+        txn.select("transaction_id", F.col("create_dt").alias("extracted_at")), "transaction_id")
+    return PF.full_refresh(store, "ml_data_by_delivery", rows, rows.schema)
+
+
+def feature_drift_job(spark, data_dir):
+    return MO.feature_drift(_features_by_delivery(spark, data_dir, _start(spark, "feature-drift")))
+
+
+def promote_retrained_model_job(spark, data_dir):
+    store = _start(spark, "promote-model")
+    return MO.promote_retrained_model(store, _features_by_delivery(spark, data_dir, store))

@@ -73,13 +73,20 @@ def evaluate(scored: DataFrame, label: str = S.LABEL) -> dict[str, float]:
             "ROC_AUC": auc}
 
 
+def record_metrics(store: TableStore, run_id: str, run_ts: dt.datetime, model_path: str, metrics: dict[str, float]) -> None:
+    """Append a run's metrics to ``run_metrics``."""
+    rows = [(EXPERIMENT, run_id, run_ts, MODEL_NAME, model_path, name, value) for name, value in metrics.items()]
+    frame = store.spark.createDataFrame(rows, RUN_METRICS_SCHEMA)
+    store.ensure("run_metrics", frame.schema)
+    store.append("run_metrics", frame)
+
+
 def train_and_evaluate(store: TableStore, features: DataFrame, test_fraction: float = 0.4,
                        seed: int = 0, spec: FO.ForestSpec = FO.ForestSpec()) -> dict:
     """Split, fit, save, register and measure one run; metrics are appended to
     ``run_metrics``. Returns the run record with its metrics."""
     run_ts = dt.datetime.now()
     run_id = uuid.uuid4().hex
-    spark = features.sparkSession
     split = with_split(features, "transaction_id", test_fraction, seed).persist()
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
@@ -87,9 +94,7 @@ def train_and_evaluate(store: TableStore, features: DataFrame, test_fraction: fl
     path = save_model(store, model, features, vocabulary, medians, run_id, run_ts)
     metrics = evaluate(FO.score(model, test, ["transaction_id", S.LABEL]))
     split.unpersist()
-    rows = [(EXPERIMENT, run_id, run_ts, MODEL_NAME, path, m, metrics[m]) for m in METRIC_NAMES]
-    store.ensure("run_metrics", spark.createDataFrame([], RUN_METRICS_SCHEMA).schema)
-    store.append("run_metrics", spark.createDataFrame(rows, RUN_METRICS_SCHEMA))
+    record_metrics(store, run_id, run_ts, path, {m: metrics[m] for m in METRIC_NAMES})
     return {"run_id": run_id, "run_ts": run_ts, "model_path": path, "metrics": metrics,
             "vocabulary": vocabulary, "medians": medians, "model": model}
 

@@ -496,6 +496,30 @@ SELECT f.transaction_id,
 FROM feature_rows f, v, m"""
 
 
+ALSO_BOUGHT_SQL = f"""WITH {STORED_TRANSACTIONS_CTE},
+bought AS (SELECT DISTINCT customer_id, product_id FROM stored_transactions
+           WHERE coalesce(lower(trim(order_status)) <> 'cancelled', true) AND customer_id <> 1),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+pairs AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS common
+          FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+          GROUP BY ALL HAVING count(*) >= 2),
+alike AS (SELECT p.*, common / (x.n + y.n - common) AS similarity FROM pairs p
+            JOIN buyers x ON x.product_id = p.product_id JOIN buyers y ON y.product_id = p.other_product_id)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, common DESC, other_product_id)
+                        AS INTEGER) AS rank, other_product_id, common, similarity
+FROM alike QUALIFY rank <= 5"""
+
+ORDER_HISTORY_FEATURES_SQL = f"""WITH {STORED_TRANSACTIONS_CTE}
+SELECT t.transaction_id,
+       CASE WHEN t.transaction_date IS NOT NULL THEN count(p.transaction_id) END AS past_orders,
+       CASE WHEN t.transaction_date IS NOT NULL
+            THEN count(*) FILTER (WHERE date_diff('day', p.transaction_date, t.transaction_date) <= 90) END AS past_orders_90,
+       CAST(date_diff('day', max(p.transaction_date), t.transaction_date) AS INTEGER) AS days_since_last,
+       avg(CAST(p.online_order AS INTEGER)) AS past_online_share
+FROM stored_transactions t LEFT JOIN stored_transactions p
+  ON p.customer_id = t.customer_id AND p.transaction_date < t.transaction_date AND p.create_dt <= t.create_dt
+GROUP BY t.transaction_id, t.transaction_date"""
+
 BY_JOB: dict[str, str] = {
     "safe_date": SAFE_DATE_SQL,
     "safe_integer": SAFE_INTEGER_SQL,
@@ -544,6 +568,8 @@ BY_JOB: dict[str, str] = {
     "replace_sink": ENCODED_FEATURES_SQL,
     "assemble_features": ASSEMBLE_FEATURES_SQL,
     "product_price_history": PRODUCT_PRICE_HISTORY_SQL,
+    "also_bought": ALSO_BOUGHT_SQL,
+    "order_history_features": ORDER_HISTORY_FEATURES_SQL,
 }
 
 STAGED_TRANSACTIONS_SQL = """
