@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -14,23 +15,26 @@ from spokeline.llm.common import prepare, stored
 
 #: Most vectors in a bucket, and most queries that meet it at once.
 BUCKET_ROWS = 4096
+#: Most buckets, and most blocks of queries, that one task compares.
+TILE_BLOCKS = 16
 #: Cosine a query needs within a bucket from which single coordinates are looked at
 #: first. Below it too few vectors would drop out to be worth the look.
 COORDINATE_COSINE = 0.75
 # Relative slack of bounds, far above the rounding of products.
 SLACK = 1e-9
 
-BLOCK = ("longest double, ids array<long>, lengths array<double>, vectors binary")
+BLOCK = ("place int, longest double, ids array<long>, lengths array<double>, vectors binary")
 
 
 def _blocks(vectors: DataFrame) -> DataFrame:
-    """Pack sorted partitions into blocks of up to ``BUCKET_ROWS`` vectors."""
+    """Pack sorted partitions into blocks of up to ``BUCKET_ROWS`` vectors. ``place`` is the partition's number."""
     def block(rows: list[dict]) -> pa.RecordBatch:
         table = np.array([r["vector"] for r in rows], dtype=np.float64)
         lengths = np.linalg.norm(table, axis=1)
         order = np.argsort(-lengths, kind="stable")
         values = {"longest": float(lengths.max()), "ids": [rows[i]["id"] for i in order],
-                  "lengths": lengths[order].tolist(), "vectors": table[order].tobytes()}
+                  "lengths": lengths[order].tolist(), "vectors": table[order].tobytes(),
+                  "place": TaskContext.get().partitionId()}
         return pa.RecordBatch.from_pylist([values], schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +47,7 @@ def _blocks(vectors: DataFrame) -> DataFrame:
         if held:
             yield block(held)
 
-    schema = pa.schema({"longest": pa.float64(), "ids": pa.list_(pa.int64()),
+    schema = pa.schema({"place": pa.int32(), "longest": pa.float64(), "ids": pa.list_(pa.int64()),
                         "lengths": pa.list_(pa.float64()), "vectors": pa.binary()})
     return vectors.select("id", "vector").mapInArrow(run, BLOCK)
 
@@ -111,11 +115,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, id_column: str = "v
     as arrays compare. With fewer than ``k`` candidates all are returned.
 
     The bucket of the longest vectors serves every query first, which tells what score
-    each needs elsewhere. Then blocks of queries meet all buckets in parallel.
+    each needs elsewhere. Then blocks of queries meet all buckets whose vectors are long enough
+    for that score, in tiles of neighbouring buckets, so a block is sent once for each tile.
     """
     prepare(queries.sparkSession)
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    read = lambda rows: (rows.select(F.col(id_column).alias("id"), F.col(vector_column).cast(
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    read = lambda rows: (rows.select(F.col(id_column).alias("id"), F.col(vector_column).cast(
         "array<double>").alias("vector")).where(F.forall("vector", finite)))
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     order = [length.desc(), F.col("id")]
@@ -129,10 +134,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, id_column: str = "v
         return (np.frombuffer(row[f"{prefix}vectors"]).reshape(len(ids), -1), ids,
                 np.array(row[f"{prefix}lengths"]))
 
-    side = buckets.select(*[F.col(c).alias(f"b_{c}") for c in ("ids", "lengths", "vectors", "longest")])
+    side = buckets.select(*[F.col(c).alias(f"b_{c}") for c in ("place", "ids", "lengths", "vectors", "longest")])
+    # Two numbers for each full bucket.
+    known_buckets = side.select("b_place", "b_longest").toPandas()
+    places, greatest = known_buckets["b_place"].to_numpy(), known_buckets["b_longest"].to_numpy()
     # One bucket, whose size is fixed, goes to every task.
-    top = side.select("b_longest", F.col("b_ids")[0].alias("id")).orderBy(F.desc("b_longest"), "id").first()
-    start = top and side.where((F.col("b_longest") == top.b_longest) & (F.col("b_ids")[0] == top.id)).first()
+    start = side.where((F.col("b_longest") == float(greatest.max())) & (F.col("b_place") == int(
+        places[greatest.argmax()]))).first() if len(places) else None
     longest = queries.sparkSession.sparkContext.broadcast(start and start.asDict())
 
     def first_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,16 +150,20 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, id_column: str = "v
             for query, _, scores in search_bucket(vectors, ids, needed, *unpack(longest.value, "b_"), k):
                 if len(scores) == k:
                     needed[query] = scores[-1]
+            least = np.full(len(ids), -np.inf)
+            np.divide(needed, lengths, out=least, where=np.array(lengths) > 0)
+            # Buckets come in order of length, so those too short for all queries of the block lie behind.
+            reach = places[greatest >= least.min() - SLACK * greatest.max()].max()
             values = {"ids": row["ids"], "vectors": row["vectors"], "lengths": row["lengths"],
-                      "needed": needed.tolist()}
+                      "needed": needed.tolist(), "reach": int(reach)}
             yield pa.RecordBatch.from_pylist([values], pa.schema({
                 "ids": pa.list_(pa.int64()), "vectors": pa.binary(), "lengths": pa.list_(pa.float64()),
-                "needed": pa.list_(pa.float64())}))
+                "needed": pa.list_(pa.float64()), "reach": pa.int32()}))
 
     if start is None:
         asked = asked.limit(0)
     known = stored(asked.mapInArrow(first_scores, "ids array<long>, vectors binary, lengths array<double>, "
-                                                  "needed array<double>"), "scored_queries")
+                                                  "needed array<double>, reach int"), "scored_queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -159,11 +171,15 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, id_column: str = "v
             for query, found, scores in search_bucket(vectors, ids, np.array(row["needed"]), bucket, others, sizes, k):
                 yield pa.record_batch({"query_id": np.full(len(found), ids[query]), "id": found, "score": scores})
 
-    # Buckets are dealt to slots, and each block of queries goes to every slot.
-    slots = max(1, buckets.count())
-    met = (known.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-           .join(side.withColumn("slot", F.pmod(F.xxhash64(F.col("b_ids")[0]), F.lit(slots)).cast("int")), "slot"))
-    found = met.repartition(F.col("ids")[0], F.col("b_ids")[0]).mapInArrow(search, "query_id long, id long, score double")
+    # Tiles are as large as a task can take, but small inputs keep the whole cluster busy.
+    rows = max(1, -(-known.count() // TILE_BLOCKS))
+    columns = max(1, -(-len(places) // TILE_BLOCKS), min(len(places), 2 * queries.sparkSession.sparkContext.defaultParallelism))
+    column = lambda place: F.floor(F.col(place) * columns / int(places.max(initial=0) + 1)).cast("int")
+    met = (known.withColumns({"row": F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(rows)).cast("int"),
+                              "column": F.explode(F.sequence(F.lit(0), column("reach")))})
+           .join(side.withColumns({"column": column("b_place"), "row": F.explode(F.sequence(F.lit(0), F.lit(rows - 1)))})
+                 .hint("merge"), ["row", "column"]))
+    found = met.mapInArrow(search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))
