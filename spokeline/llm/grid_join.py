@@ -32,7 +32,7 @@ def distinct_vectors(rows: DataFrame, id_column: str, vector_column: str, group_
     Leaves out rows without an id or a group, and vectors that are null, empty or zero or hold
     a component that is null or not finite.
     """
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     return (rows.select(F.col(id_column).cast("long").alias("id"), F.col(group_column).alias("part"),
                         F.col(vector_column).cast("array<double>").alias("vector"))
             .where(F.col("id").isNotNull() & F.col("part").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
@@ -143,12 +143,12 @@ def _meetings(blocks: DataFrame, reach: float) -> DataFrame:
     are never paired; the other dimensions are compared after that.
     """
     boxes = blocks.select("part", "block", "low", "high")
-    cell = lambda side, extra: (F.floor(F.col(side)[0] / reach) + extra).cast("long")
+    cell = lambda side, extra: (F.floor(F.col(side)[0] / reach) + extra).cast("long")
     left = boxes.select("part", F.col("block").alias("a"), F.col("low").alias("a_low"), F.col("high").alias("a_high"),
                         F.explode(F.sequence(cell("low", -1), cell("high", 1))).alias("cell"))
     right = boxes.select("part", F.col("block").alias("b"), F.col("low").alias("b_low"), F.col("high").alias("b_high"),
                          F.explode(F.sequence(cell("low", 0), cell("high", 0))).alias("cell"))
-    gap = lambda x, y: F.zip_with(x, y, lambda p, q: F.greatest(p - q, F.lit(0.0)))
+    gap = lambda x, y: F.zip_with(x, y, lambda p, q: F.greatest(p - q, F.lit(0.0)))
     square = F.aggregate(F.zip_with(gap("a_low", "b_high"), gap("b_low", "a_high"), lambda p, q: p + q),
                          F.lit(0.0), lambda total, d: total + d * d)
     return left.join(right, ["part", "cell"]).where((F.col("a") <= F.col("b")) & (square <= reach * reach)
@@ -201,11 +201,11 @@ def near_duplicates(rows: DataFrame, id_column: str = "vec_id", vector_column: s
             yield pa.record_batch({"node": forest[0][0], "low": forest[0][1],
                                    "links": np.zeros(len(forest[0][0]), dtype=np.int64)})
 
-    side = lambda s: blocks.select(F.col("block").alias(s), *[
+    side = lambda s: blocks.select(F.col("block").alias(s), *[
         F.col(c).alias(f"{s}_{c}") for c in ("nodes", "copies", "points")])
-    found = stored(_meetings(blocks, reach).join(side("a"), "a").join(side("b"), "b")
-                   .repartition(F.col("a"), F.col("b")).mapInArrow(compare, "node long, low long, links long"),
-                   "vector_links")
+    # The second join deals the pairs out to tasks, so they are compared where it leaves them.
+    found = stored(_meetings(blocks, reach).join(side("a"), "a").join(side("b").hint("merge"), "b")
+                   .mapInArrow(compare, "node long, low long, links long"), "vector_links")
     counts = found.where("links > 0").groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.where("node <> low").select("node", "low"))
     known = (vectors.join(counts, "node", "left").join(components, "node", "left")
