@@ -2,8 +2,8 @@
 
 A record of any size is a run of rows with the record's id and a chunk number. Every chunk
 carries the digest of the payload up to there, so the last one has the whole payload's.
-Reading holds a few chunks at a time, however large a record is. Writing starts from
-whole payloads, each of which has to fit into its task.
+Writing and reading hold a few chunks at a time, however large a record is; only the cell of
+the input table that holds a payload is whole.
 """
 
 from __future__ import annotations
@@ -29,6 +29,11 @@ LEAST_SHARED_BYTES = 1000
 _NAMELESS = 1 << 100
 RESPONSE, REVISIT = "response", "revisit"
 
+# Largest table of repeated payloads, at about 100 bytes each, that goes to every task.
+BROADCAST_LIMIT_BYTES = 32 << 20
+
+CUT = ("record_id long, url string, payload_bytes long, payload_sha1 string, record_type string, refers_to long, "
+       "chunk int, data binary, bytes_so_far long, digest_so_far string")
 CHUNKS = ("record_id long, chunk int, last boolean, data binary, bytes_so_far long, digest_so_far string, "
           "record_type string, refers_to long")
 
@@ -56,14 +61,17 @@ def plan_records(pages: DataFrame, id_column: str = "page_id", url_column: str =
     Of equal payloads of ``LEAST_SHARED_BYTES`` or more, the row with the largest id is
     the response and the others are revisits that refer to it. All rows that share
     that largest id are responses, and so is a row without an id.
+
+    Copies are found by length and digest alone. Payloads stay where they are unless the
+    repeated ones are too many to send their digests to every task.
     """
-    payload = F.coalesce(F.encode(payload_column, "UTF-8"), F.lit(b""))
     rows = (pages.select(F.col(id_column).cast("long").alias("record_id"), F.col(url_column).alias("url"),
-                         payload.alias("payload"))
+                         F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"))
             .withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_sha1": F.sha1("payload")}))
-    shared = rows.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES)
-    newest = (shared.groupBy("payload_sha1", "payload_bytes").agg(F.max("record_id").alias("newest"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
+    newest = stored(rows.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES).groupBy("payload_sha1", "payload_bytes")
+                    .agg(F.max("record_id").alias("newest"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated_payloads")
+    if newest.count() * 100 <= BROADCAST_LIMIT_BYTES:
+        newest = F.broadcast(newest)
     again = F.col("newest") != F.col("record_id")
     return (rows.join(newest, ["payload_sha1", "payload_bytes"], "left")
             .select("record_id", "url", "payload", "payload_bytes", "payload_sha1",
@@ -71,15 +79,42 @@ def plan_records(pages: DataFrame, id_column: str = "page_id", url_column: str =
                     F.when(again, F.col("newest")).alias("refers_to")))
 
 
+def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Chunk rows in batches of a few chunks, or of many small ones."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row["data"])
+        if size >= 4 * CHUNK_BYTES or len(held) == 1000:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def chunk_records(records: DataFrame, size: int = CHUNK_BYTES) -> DataFrame:
     """Records as a chunk table: ``payload`` becomes a row per ``size`` bytes with its
-    number, ``chunk``, and ``data``. Empty payloads and those of revisits are one empty row."""
-    pieces = F.ceil(F.octet_length("payload") / F.lit(size)).cast("int")
-    cut = F.transform(F.sequence(F.lit(0), F.greatest(pieces, F.lit(1)) - 1),
-                      lambda i: F.substring("payload", i * size + 1, F.lit(size)))
-    kept = [c for c in records.columns if c != "payload"]
-    written = F.when(F.col("record_type") == RESPONSE, cut).otherwise(F.array(F.lit(b"")))
-    return records.select(*kept, F.posexplode(written).alias("chunk", "data"))
+    number, ``chunk``, its ``data``, and the length and SHA-1 of the payload up to its end.
+    Empty payloads and those of revisits are one empty row."""
+    kept = ["record_id", "url", "payload_bytes", "payload_sha1", "record_type", "refers_to"]
+    kinds = pa.schema({"record_id": pa.int64(), "url": pa.string(), "payload_bytes": pa.int64(),
+                       "payload_sha1": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(),
+                       "chunk": pa.int32(), "data": pa.binary(), "bytes_so_far": pa.int64(), "digest_so_far": pa.string()})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            payloads = batch.column("payload")
+            for place, row in enumerate(batch.select(kept).to_pylist()):
+                # A view of the batch, not a copy.
+                payload = memoryview(payloads[place].as_buffer() if row["record_type"] == RESPONSE else b"")
+                sha1 = hashlib.sha1()
+                for chunk, start in enumerate(range(0, max(1, len(payload)), size)):
+                    data = bytes(payload[start:start + size])
+                    sha1.update(data)
+                    yield row | {"chunk": chunk, "data": data, "bytes_so_far": start + len(data),
+                                 "digest_so_far": sha1.hexdigest()}
+
+    return records.select(*kept, "payload").mapInArrow(lambda batches: _batches(cut(batches), kinds), CUT)
 
 
 def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
@@ -182,16 +217,9 @@ def read_chunks(spark: SparkSession, archives: DataFrame, folder: str, size: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
         for path in (path for batch in batches for path in batch.column("path").to_pylist()):
-            rows, held = [], 0
             with store.open_input_stream(f"{root}/{path}", compression=None, buffer_size=1 << 20) as file, \
                     gzip.GzipFile(fileobj=file) as archive:
-                for row in _chunks(archive, size):
-                    rows.append(row)
-                    held += len(row["data"])
-                    if held >= 4 * CHUNK_BYTES or len(rows) == 1000:
-                        yield pa.RecordBatch.from_pylist(rows, kinds)
-                        rows, held = [], 0
-            yield pa.RecordBatch.from_pylist(rows, kinds)
+                yield from _batches(_chunks(archive, size), kinds)
 
     # One file is one task's work.
     spread = archives.select("path").repartition(max(1, archives.count()), "path")
