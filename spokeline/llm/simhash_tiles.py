@@ -108,7 +108,7 @@ def close_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     first = [0]
     for ones in range(65):
         first.append(first[-1] + -(-sizes.get(ones, 0) // STRIP))
-    at = lambda column, table: F.element_at(F.array(*map(F.lit, table)), column + 1)
+    at = lambda column, table: F.element_at(F.array(*map(F.lit, table)), column + 1)
     ones = F.bit_count("fingerprint")
     strips = (prints.select("fingerprint", ones.alias("ones"))
               .withColumn("strip", at(F.col("ones"), first) + F.pmod(
