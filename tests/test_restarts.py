@@ -103,7 +103,7 @@ def shop(last_page):
 def test_crawl_stopped_anywhere_and_without_cap(spark):
     requests = spark.sql("SELECT 1L request_id, 'road' category, 'http://shop' base_url, CAST(NULL AS INT) max_pages, "
                          "TIMESTAMP_NTZ '2024-01-01 00:00:00' requested_at")
-    crawl = lambda store: C.crawl(store, requests, shop(101), block=60)
+    crawl = lambda store: C.crawl(store, requests, shop(101), block=60)
     for store in stopped_everywhere(spark, crawl):
         crawled = crawl(store)
         assert crawled.count() == crawled.select("page_number").distinct().count() == 120
@@ -118,7 +118,7 @@ def test_later_files_of_a_loaded_delivery_raise(spark):
         rows.write.parquet(folder)
     seen = []
     handle = SD.whole_deliveries(store, "t", rows.schema, lambda df, _: seen.append(df.count()))
-    notice = lambda folder: spark.sql(f"SELECT TIMESTAMP_NTZ '2024-01-01 06:00:00' extracted_at, '{folder}' folder")
+    notice = lambda folder: spark.sql(f"SELECT TIMESTAMP_NTZ '2024-01-01 06:00:00' extracted_at, '{folder}' folder")
     handle(notice(folders[0]), 0)
     handle(notice(folders[0]), 0)
     with pytest.raises(ValueError, match="loaded already"):
