@@ -29,6 +29,7 @@ from spokeline.operators.relational import (conform, dense_index, first_per_key,
 from spokeline.plans import behaviour as B
 from spokeline.plans import catalogue as C
 from spokeline.plans import features as PF
+from spokeline.plans import forecast as FC
 from spokeline.plans import monitoring as MO
 from spokeline.plans import reports as R
 from spokeline.plans import sales as SA
@@ -618,6 +619,12 @@ def also_bought_job(spark, data_dir):
     return B.also_bought(W.stored_transactions(read_landed(spark, data_dir, "sheet_transactions")))
 
 
+def sales_forecast_job(spark, data_dir):
+    store = _start(spark, "sales-forecast")
+    W.load_transactions(store, read_landed(spark, data_dir, "sheet_transactions"))
+    return FC.sales_forecast(store.read(W.TRANSACTIONS))
+
+
 def order_history_features_job(spark, data_dir):
     store = _start(spark, "order-history")
     W.load_transactions(store, read_landed(spark, data_dir, "sheet_transactions"))

@@ -26,6 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokeline import schemas as S
 from spokeline.functions.casts import (integer_text, safe_boolean, safe_date, safe_real,
@@ -40,6 +41,19 @@ TRANSACTIONS, CUSTOMERS, PRODUCTS = "dwh_transactions", "dwh_customers", "dwh_pr
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
+# Ids of customers whose data was erased; see :mod:`spokeline.plans.erasure`.
+ERASED = "erased_customers"
+ERASED_SCHEMA = StructType().add("customer_id", "long")
+
+
+def without_erased(store: TableStore, rows: DataFrame) -> DataFrame:
+    """``rows`` less those of erased customers. ``customer_id`` may be text."""
+    if not store.exists(ERASED):
+        return rows
+    erased = store.read(ERASED).select(F.col("customer_id").alias("_erased"))
+    return rows.join(erased, integer_text(rows.customer_id.cast("string")) == F.col("_erased"), "left_anti")
+
+
 # --- typing of landed rows -------------------------------------------------
 
 def typed_transaction_lines(sheet: DataFrame) -> DataFrame:
@@ -247,14 +261,14 @@ def load_transactions(store: TableStore, sheet: DataFrame, max_deliveries: int |
 def load_customers(store: TableStore, demographic: DataFrame, addresses: DataFrame,
                    max_deliveries: int | None = None,
                    deliveries: list[dt.datetime] | None = None) -> list[dt.datetime]:
-    """Add the new customers of every pending delivery, with their address."""
+    """Add the new customers of every pending delivery, with their address; erased ones stay out."""
     ensure_tables(store, (CUSTOMERS,))
     if deliveries is None:
         deliveries = pending_deliveries(store, CUSTOMERS, demographic)
     deliveries = deliveries[:max_deliveries]
     if deliveries:
-        _insert_new(store, CUSTOMERS, customer_batch(_select(demographic, deliveries),
-                                                     of_deliveries(addresses, deliveries)), "customer_id")
+        batch = customer_batch(_select(demographic, deliveries), of_deliveries(addresses, deliveries))
+        _insert_new(store, CUSTOMERS, without_erased(store, batch), "customer_id")
         _record(store, CUSTOMERS, deliveries)
     return deliveries
 

@@ -64,6 +64,12 @@ class TableStore:
             return []
         return done[last_snapshot:]
 
+    def superseded(self, name: str) -> list[str]:
+        """Folders of the table that no reader needs any more, and that its owner may delete
+        while nothing is being written."""
+        current = {full for _, _, full in self.commits(name)}
+        return [full for _, _, full, _ in self._listing(name) if full not in current]
+
     def exists(self, name: str) -> bool:
         return bool(self.commits(name))
 
