@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeline import jobs
+from spokeline.operators import forest as FO
 from spokeline.plans import training as T
 from spokeline.session import new_workspace
 from spokeline.sources.tables import TableStore
@@ -36,3 +37,16 @@ def test_reloaded_model_scores_identically_and_encodes_unseen_values(spark, sf00
     with pytest.raises(ValueError, match="age is string, not int; owns_car is missing"):
         T.batch_score(store, wrong)
     assert T.batch_score(store, features).count() == len(first)
+
+
+def test_many_rows_are_fitted_as_weighted_rows(spark):
+    rows = spark.range(20_000).select((F.col("id") % 7).cast("double").alias("n"), F.when(F.col("id") % 3 > 0, "a").alias("c"),
+                                      (F.col("id") % 7 > 3).cast("int").alias("y"))
+    weighted = FO.weighted_rows(rows, ["n", "c", "y"], 10)
+    sizes = lambda df, n: {(r.n, r.c): r.total for r in df.groupBy("n", "c").agg(n.alias("total")).collect()}
+    assert sizes(weighted, F.sum("__weight")) == pytest.approx(sizes(rows, F.count("*")))
+    assert weighted.agg(F.max("__weight")).first()[0] <= 10 and weighted.count() < 2100
+    spec = FO.ForestSpec(num_trees=5, max_depth=3, separate_rows=2000)
+    model = FO.fit_forest(rows, ["n"], {"c": ["a"]}, {"n": 0.0}, "y", spec)
+    assert model.stages[-1].getWeightCol() == "__weight"
+    assert FO.score(model, rows).where("prediction <> y").isEmpty()
