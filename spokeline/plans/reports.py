@@ -16,6 +16,7 @@ from spokeline import schemas as S
 from spokeline.functions.casts import (integer_text, safe_boolean, safe_date, safe_real,
                                        strict_integer)
 from spokeline.operators.relational import first_per_key, key_violations, landed_once
+from spokeline.plans.warehouse import BROADCAST_LIMIT_BYTES
 
 
 def delivery_load_summary(sheet: DataFrame) -> DataFrame:
@@ -83,12 +84,15 @@ def transaction_id_conflicts(sheet: DataFrame) -> DataFrame:
     """Transaction ids on two or more distinct lines, the first line in load
     order, and whether all copies agree on the other twelve sheet columns.
 
-    Repeated ids are found on the id column alone, and only their lines are compared.
+    Ids on several rows are found on the id column alone, and only their lines are compared.
+    While these ids are few enough to be sent to every task, no other line is moved.
     """
     others = [c for c in S.TRANSACTION_SHEET_COLUMNS if c != "transaction_id"]
     number = strict_integer("transaction_id", "transaction_id")
-    repeated = (landed_once(sheet.select("transaction_id", *S.LOAD_ORDER)).groupBy(number.alias("_id")).count()
-                .where("count > 1").select("_id"))
+    # Some are there only because a line landed twice; they drop out below.
+    repeated = sheet.groupBy(number.alias("_id")).count().where("count > 1").select("_id").persist()
+    if repeated.count() * 16 <= BROADCAST_LIMIT_BYTES:
+        repeated = F.broadcast(repeated)
     lines = landed_once(sheet.join(repeated, number == F.col("_id"), "left_semi")).select(
         number.alias("transaction_id"), F.struct(*others).alias("body"), *S.LOAD_ORDER)
     agg = lines.groupBy("transaction_id").agg(
