@@ -94,3 +94,11 @@ def test_warehouse_run_fails_before_writing_any_table(spark, sheets):
     with pytest.raises(ValueError, match="non-integer id"):
         W.load_warehouse(store, sheet.unionByName(bad), dem, addr)
     assert {t: store.read(t).count() for t in sizes} == sizes
+
+
+def test_deliveries_are_looked_up_once_in_a_load(spark, sheets, monkeypatch):
+    """The lines may come from a costly plan, which each look-up runs again."""
+    looked, times = [], W.delivery_times
+    monkeypatch.setattr(W, "delivery_times", lambda rows: looked.append(rows) or times(rows))
+    loaded = W.load_transactions(TableStore(spark, new_workspace(spark, "test-lookups")), sheets[0])
+    assert len(loaded) == 2 and len(looked) == 1
