@@ -50,3 +50,17 @@ def test_many_rows_are_fitted_as_weighted_rows(spark):
     model = FO.fit_forest(rows, ["n"], {"c": ["a"]}, {"n": 0.0}, "y", spec)
     assert model.stages[-1].getWeightCol() == "__weight"
     assert FO.score(model, rows).where("prediction <> y").isEmpty()
+
+
+def test_forest_rows_do_not_grow_with_the_number_of_values(spark, monkeypatch):
+    rows = spark.range(20_000).select(F.col("id").alias("n"), F.when(F.col("id") % 50 > 0, 0).alias("m"),
+                                      (F.col("id") >= 10_000).cast("int").alias("y"))
+    sizes, weigh = [], FO.weighted_rows
+    monkeypatch.setattr(FO, "weighted_rows", lambda *a: sizes.append(weigh(*a)) or sizes[-1])
+    specs = [FO.ForestSpec(num_trees=5, max_depth=d, separate_rows=200) for d in (2, 5)]
+    models = FO.fit_forests(rows, ["n", "m"], {}, {"n": 0.0, "m": 7.0}, "y", specs)
+    assert len(sizes) == 1 and sizes[0].count() <= 200 + 32 * 2 * 2  # bins of n, of m, and labels
+    assert sizes[0].agg(F.sum("__weight")).first()[0] == pytest.approx(20_000)
+    for model in models:
+        assert FO.score(model, rows).where("prediction <> y").count() <= 20_000 // 32
+    assert FO.bin_starts(rows, ["n", "m"], 4) == {"n": [4999.0, 9999.0, 14999.0], "m": [0.0]}
