@@ -1,7 +1,10 @@
-"""Tables that are replaced many times in one job."""
+"""Tables that are replaced many times in one job, or get a few rows at a time."""
+
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from spokeline import jobs
 from spokeline.session import new_workspace
@@ -38,3 +41,11 @@ def test_staging_takes_one_job_for_all_deliveries(spark, sf01, monkeypatch):
 
     monkeypatch.setattr(TableStore, "replace", one_by_one)
     assert jobs.stage_replace_job(spark, sf01).count() > 0
+
+
+def test_few_rows_need_no_python_in_tasks(spark):
+    store = TableStore(spark, new_workspace(spark, "few-test"))
+    rows = [(dt.datetime(2024, 1, 2, 3, 4, 5), "a"), (dt.datetime(1969, 1, 1), None)]
+    frame = store.few(rows, StructType().add("at", TimestampNTZType()).add("text", "string"))
+    assert [tuple(r) for r in frame.collect()] == rows
+    assert "RDD" not in frame._jdf.queryExecution().executedPlan().toString()
