@@ -64,3 +64,19 @@ def test_forest_rows_do_not_grow_with_the_number_of_values(spark, monkeypatch):
     for model in models:
         assert FO.score(model, rows).where("prediction <> y").count() <= 20_000 // 32
     assert FO.bin_starts(rows, ["n", "m"], 4) == {"n": [4999.0, 9999.0, 14999.0], "m": [0.0]}
+
+
+def test_forest_scores_equal_features_once(spark, monkeypatch):
+    # -0.0 and 0.0 are one value
+    n = F.when(F.col("id") % 10 > 0, (F.col("id") % 10).cast("double")).when(F.col("id") % 20 > 0, -0.0).otherwise(0.0)
+    rows = spark.range(1000).select("id", n.alias("n"), (F.col("id") % 10 > 4).cast("int").alias("y"))
+    model = FO.fit_forest(rows, ["n"], {}, {"n": 0.0}, "y", FO.ForestSpec(num_trees=5, max_depth=3))
+    forest, asked = model.stages[-1], []
+    transform = forest.transform
+    monkeypatch.setattr(forest, "transform", lambda df: asked.append(df.count()) or transform(df))
+    for limit in (FO.BROADCAST_SCORES, 0):
+        monkeypatch.setattr(FO, "BROADCAST_SCORES", limit)
+        scored = FO.score(model, rows)
+        assert scored.count() == scored.select("id").distinct().count() == 1000
+        assert scored.where("prediction <> y").isEmpty()
+    assert asked == [10, 10]
