@@ -6,7 +6,7 @@ customers out (:func:`spokeline.plans.warehouse.without_erased`). Sales stay as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.casts import integer_text
@@ -44,6 +44,19 @@ def erase_customers(store: TableStore, customers: DataFrame) -> DataFrame:
     owners = {t: found for t, found in owners.items() if store.exists(t)}
     if not owners:
         return store.spark.createDataFrame([], "table_name string, customer_id long, removed_rows long")
+    of_transaction.persist()
+    try:
+        if not owners.keys().isdisjoint(BY_TRANSACTION):
+            # Found once for all tables. With their size known, tables needn't be shuffled to drop a few rows.
+            of_transaction.count()
+        return _remove(store, owners)
+    finally:
+        of_transaction.unpersist()
+
+
+def _remove(store: TableStore, owners: dict[str, tuple[Column, DataFrame]]) -> DataFrame:
+    """Remove the rows that belong to erased customers from each table and return the report. ``owners``
+    has each table's key, and the keys to remove with their customers."""
     store.replace(REPORT, union_all([
         store.read(table).select(key.alias("_key")).join(known, "_key").groupBy("customer_id")
         .agg(F.count("*").alias("removed_rows")).select(F.lit(table).alias("table_name"), "customer_id", "removed_rows")

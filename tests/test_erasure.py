@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokeline import schemas as S
 from spokeline.operators.relational import conform
 from spokeline.plans import warehouse as W
-from spokeline.plans.erasure import erase_customers
+from spokeline.plans.erasure import BY_TRANSACTION, erase_customers
 from spokeline.session import new_workspace
 from spokeline.sources.tables import TableStore
 
@@ -62,6 +62,27 @@ def test_erase(spark, sheets):
     assert ids(W.CUSTOMERS, "customer_id") == ["1", "3", "4"]
 
 
+def test_erased_sales_are_found_once(spark, sheets, monkeypatch):
+    """All model tables use the kept ids of the erased sales, which are dropped in the end."""
+    sales, customers, addresses = sheets
+    store = TableStore(spark, new_workspace(spark, "erasure-test"))
+    W.load_transactions(store, sales)
+    for table in BY_TRANSACTION:
+        store.replace(table, spark.createDataFrame([(10, 1), (11, 0), (None, 1)], "transaction_id long, online_order int"))
+    plans, replace, kept = {}, store.replace, len(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def spy(name, df, *more):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return replace(name, df, *more)
+
+    monkeypatch.setattr(store, "replace", spy)
+    assert erase_customers(store, spark.createDataFrame([(2,)], "customer_id long")).count() == len(BY_TRANSACTION)
+    assert all("InMemoryRelation" in plans[table] for table in BY_TRANSACTION)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == kept
+    for table in BY_TRANSACTION:  # a row without an id belongs to nobody
+        assert {r.transaction_id for r in store.read(table).collect()} == {11, None}
+
+
 def test_nothing_stored(spark):
     store = TableStore(spark, new_workspace(spark, "erasure-test"))
     W.ensure_tables(store)
