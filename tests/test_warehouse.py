@@ -102,3 +102,18 @@ def test_deliveries_are_looked_up_once_in_a_load(spark, sheets, monkeypatch):
     monkeypatch.setattr(W, "delivery_times", lambda rows: looked.append(rows) or times(rows))
     loaded = W.load_transactions(TableStore(spark, new_workspace(spark, "test-lookups")), sheets[0])
     assert len(loaded) == 2 and len(looked) == 1
+
+
+def test_customers_are_read_for_their_deliveries_and_for_the_load(spark, sheets):
+    _, people, addresses = sheets
+    read, few = spark.sparkContext.accumulator(0), people.limit(20).collect()
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(few, 2).map(counted), people.schema)
+    store = TableStore(spark, new_workspace(spark, "test-load"))
+    assert W.load_customers(store, rows, addresses) == sorted({r.extracted_at for r in few})
+    assert _same(store.read(W.CUSTOMERS), W.stored_customers(spark.createDataFrame(few, people.schema), addresses))
+    assert read.value == 2 * len(few)
