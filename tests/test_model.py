@@ -80,3 +80,21 @@ def test_forest_scores_equal_features_once(spark, monkeypatch):
         assert scored.count() == scored.select("id").distinct().count() == 1000
         assert scored.where("prediction <> y").isEmpty()
     assert asked == [10, 10]
+
+
+def test_training_reads_its_input_twice(spark):
+    """Once to cut the split and once to keep the rows, from which all else is found."""
+    read = spark.sparkContext.accumulator(0)
+
+    def row(i):
+        read.add(1)
+        return i, i % 2, i % 3 % 2, i, 20 + i % 50, None if i % 9 == 0 else 1, ("IT", "", None)[i % 3], "Mass"
+
+    kind = "transaction_id long, online_order int, gender int, past_3_years_bike_related_purchases int, age int, owns_car int, " \
+           "job_industry_category string, wealth_segment string"
+    features = spark.createDataFrame(spark.sparkContext.parallelize(range(60), 2).map(row), kind)
+    store = TableStore(spark, new_workspace(spark, "test-model"))
+    run = T.train_and_evaluate(store, features, spec=FO.ForestSpec(num_trees=2, max_depth=2))
+    assert run["vocabulary"] == {"job_industry_category": ["", "IT"], "wealth_segment": ["Mass"]}
+    assert run["medians"]["age"] == 39 and run["medians"]["owns_car"] == 1
+    assert read.value == 2 * 60
